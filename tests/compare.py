@@ -1,0 +1,74 @@
+"""Helpers comparing a Spark result with a DuckDB reference result as multisets."""
+
+from __future__ import annotations
+
+import datetime
+import decimal
+import math
+
+import duckdb
+
+TABLES = ("sales_tracker", "pos_sales", "customers", "products", "fiscal_calendar")
+
+
+def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+def duck_result(con, sql: str):
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _sort_key(row):
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, ""))
+        elif isinstance(v, float):
+            out.append((1, "nan" if math.isnan(v) else f"{round(v, 2):.2f}"))
+        else:
+            out.append((2, str(v)))
+    return out
+
+
+def _same(a, b) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        a, b = float(a), float(b)
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
+
+
+def assert_same_rows(spark_cols, spark_rows, duck_cols, duck_rows, skip=()):
+    """Assert equal column names and equal multisets of rows (floats with a tolerance)."""
+    assert list(spark_cols) == list(duck_cols), (spark_cols, duck_cols)
+    keep = [i for i, c in enumerate(spark_cols) if c not in skip]
+    left = sorted(([_norm(r[i]) for i in keep] for r in spark_rows), key=_sort_key)
+    right = sorted(([_norm(r[i]) for i in keep] for r in duck_rows), key=_sort_key)
+    assert len(left) == len(right), f"row counts differ: spark {len(left)}, reference {len(right)}"
+    for n, (a, b) in enumerate(zip(left, right)):
+        if not all(_same(x, y) for x, y in zip(a, b)):
+            raise AssertionError(f"row {n} differs:\n spark     {a}\n reference {b}")
+
+
+def assert_frame_matches_sql(df, folder: str, sql: str, skip=()):
+    con = duck_connection(folder)
+    duck_cols, duck_rows = duck_result(con, sql)
+    assert_same_rows(df.columns, df.collect(), duck_cols, duck_rows, skip)

@@ -1,0 +1,92 @@
+"""Every job against its independently written DuckDB reference SQL, on clean and dirty tables."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from shelfmart import jobs
+from shelfmart import reference_sql as sql
+from tests.compare import assert_frame_matches_sql
+from tests.conftest import data_root
+
+AUDIT = ("dprct_ts", "upld_ts", "cre_ts", "updt_ts")
+
+CASES = {
+    "scan_sales_tracker": (jobs.scan_sales_tracker, sql.SCAN_SALES_TRACKER_SQL),
+    "scan_pos_sales": (jobs.scan_pos_sales, sql.SCAN_POS_SALES_SQL),
+    "scan_customers": (jobs.scan_customers, sql.SCAN_CUSTOMERS_SQL),
+    "scan_products": (jobs.scan_products, sql.SCAN_PRODUCTS_SQL),
+    "scan_fiscal_calendar": (jobs.scan_fiscal_calendar, sql.SCAN_FISCAL_CALENDAR_SQL),
+    "pad_key": (jobs.pad_key, sql.PAD_KEY_SQL),
+    "fiscal_key": (jobs.fiscal_key, sql.FISCAL_KEY_SQL),
+    "classify_category": (jobs.classify_category, sql.CLASSIFY_CATEGORY_SQL),
+    "canonical_name": (jobs.canonical_name, sql.CANONICAL_NAME_SQL),
+    "split_fiscal_week": (jobs.split_fiscal_week, sql.SPLIT_FISCAL_WEEK_SQL),
+    "filter_business_units": (jobs.filter_business_units, sql.FILTER_BUSINESS_UNITS_SQL),
+    "eligible_customers": (jobs.eligible_customers, sql.ELIGIBLE_CUSTOMERS_SQL),
+    "latest_period": (jobs.latest_period, sql.LATEST_PERIOD_SQL),
+    "exclude_inactive": (jobs.exclude_inactive, sql.EXCLUDE_INACTIVE_SQL),
+    "trailing_window": (jobs.trailing_window, sql.TRAILING_WINDOW_SQL),
+    "attach_store": (jobs.attach_store, sql.ATTACH_STORE_SQL),
+    "attach_retailer_account": (jobs.attach_retailer_account, sql.ATTACH_RETAILER_ACCOUNT_SQL),
+    "override_account": (jobs.override_account, sql.OVERRIDE_ACCOUNT_SQL),
+    "attach_product": (jobs.attach_product, sql.ATTACH_PRODUCT_SQL),
+    "attach_week_end": (jobs.attach_week_end, sql.ATTACH_WEEK_END_SQL),
+    "pivot_measures": (jobs.pivot_measures, sql.PIVOT_MEASURES_SQL),
+    "distinct_accounts": (jobs.distinct_accounts, sql.DISTINCT_ACCOUNTS_SQL),
+    "common_data_date": (jobs.common_data_date, sql.COMMON_DATA_DATE_SQL),
+    "feed_latest_dates": (jobs.feed_latest_dates, sql.FEED_LATEST_DATES_SQL),
+    "weekly_sales": (jobs.weekly_sales, sql.WEEKLY_SALES_SQL),
+    "weekly_sales_prior": (jobs.weekly_sales_prior, sql.WEEKLY_SALES_PRIOR_SQL),
+    "period_end_date": (jobs.period_end_date, sql.PERIOD_END_DATE_SQL),
+    "run_anchors": (jobs.run_anchors, sql.RUN_ANCHORS_SQL),
+    "finance_base": (jobs.finance_base, sql.FINANCE_BASE_SQL),
+    "quarter_to_date": (jobs.quarter_to_date, sql.QUARTER_TO_DATE_SQL),
+    "year_to_date": (jobs.year_to_date, sql.YEAR_TO_DATE_SQL),
+    "finance_timeframes": (jobs.finance_timeframes, sql.FINANCE_TIMEFRAMES_SQL),
+    "sales_performance": (jobs.sales_performance, sql.SALES_PERFORMANCE_SQL),
+    "pos_year_over_year": (jobs.pos_year_over_year, sql.POS_YEAR_OVER_YEAR_SQL),
+    "pos_year_over_year_by_gtin_type": (jobs.pos_year_over_year_by_gtin_type,
+                                        sql.POS_YEAR_OVER_YEAR_BY_GTIN_TYPE_SQL),
+    "pos_enriched": (jobs.pos_enriched, sql.POS_ENRICHED_SQL),
+    "sales_value": (jobs.sales_value, sql.SALES_VALUE_SQL),
+    "weekly_summary": (jobs.weekly_summary, sql.WEEKLY_SUMMARY_SQL),
+    "weekly_summary_keep_account_retailers": (jobs.weekly_summary_keep_account_retailers,
+                                              sql.WEEKLY_SUMMARY_KEEP_ACCOUNT_RETAILERS_SQL),
+    "weekly_summary_null_safe_hash": (jobs.weekly_summary_null_safe_hash, sql.WEEKLY_SUMMARY_NULL_SAFE_HASH_SQL),
+    "invalid_finance_values": (jobs.invalid_finance_values, sql.INVALID_FINANCE_VALUES_SQL),
+    "duplicate_dimension_keys": (jobs.duplicate_dimension_keys, sql.DUPLICATE_DIMENSION_KEYS_SQL),
+    "unmatched_finance_accounts": (jobs.unmatched_finance_accounts, sql.UNMATCHED_FINANCE_ACCOUNTS_SQL),
+    "yoy_presence_summary": (jobs.yoy_presence_summary, sql.YOY_PRESENCE_SUMMARY_SQL),
+    "window_key_counts": (jobs.window_key_counts, sql.WINDOW_KEY_COUNTS_SQL),
+    "gtin_type_fanout": (jobs.gtin_type_fanout, sql.GTIN_TYPE_FANOUT_SQL),
+    "account_name_conflicts": (jobs.account_name_conflicts, sql.ACCOUNT_NAME_CONFLICTS_SQL),
+    "lost_pos_sales": (jobs.lost_pos_sales, sql.LOST_POS_SALES_SQL),
+    "missing_week_end": (jobs.missing_week_end, sql.MISSING_WEEK_END_SQL),
+    "mixed_currency_groups": (jobs.mixed_currency_groups, sql.MIXED_CURRENCY_GROUPS_SQL),
+    "pos_weekly_totals_stream": (jobs.pos_weekly_totals_stream, sql.POS_WEEKLY_TOTALS_STREAM_SQL),
+    "run_date_stream": (jobs.run_date_stream, sql.RUN_DATE_STREAM_SQL),
+}
+
+FOLDERS = ("sf0.001", "odd")
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, name, folder):
+    job, reference = CASES[name]
+    path = f"{data_root()}/{folder}"
+    df = job(spark, path)
+    skip = AUDIT if name.startswith("weekly_summary") else ()
+    assert_frame_matches_sql(df, path, reference, skip=skip)
+    if skip:
+        assert df.select(*[F.col(c) for c in AUDIT]).distinct().count() == 1
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_refresh_publishes_the_mart(spark, folder, scratch):
+    path = f"{data_root()}/{folder}"
+    table = f"ws_{folder.replace('.', '_')}"
+    df = jobs.weekly_summary_refresh(spark, path, table=table, root=f"{scratch}/{table}")
+    assert_frame_matches_sql(df, path, sql.WEEKLY_SUMMARY_SQL, skip=AUDIT)
