@@ -21,9 +21,22 @@ POS_COLUMNS = ("src_nm", "fisc_dt", "fisc_yr_wk", "retlr_nm", "sold_to_nbr", "gt
                "sale_val", "sale_qty", "sale_vol_lb_val")
 
 
+def within_rows(df: DataFrame, row_limit: int) -> bool:
+    """True when ``df`` has at most ``row_limit`` rows.
+
+    Counts at most ``row_limit + 1`` rows, so the check itself stays cheap even
+    when the answer is no.
+    """
+    return df.limit(row_limit + 1).count() <= row_limit
+
+
 def sized_broadcast(dim: DataFrame, row_limit: int = DEFAULT_RULES.broadcast_row_limit) -> DataFrame:
-    """Mark ``dim`` for broadcast if it has at most ``row_limit`` rows, else return it unchanged."""
-    return F.broadcast(dim) if dim.count() <= row_limit else dim
+    """Mark ``dim`` for broadcast if it has at most ``row_limit`` rows, else return it unchanged.
+
+    Beyond the limit the join is left to the planner: a shuffled sort-merge
+    join whose skewed partitions adaptive execution can split.
+    """
+    return F.broadcast(dim) if within_rows(dim, row_limit) else dim
 
 
 def attach_account(fact: DataFrame, customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
