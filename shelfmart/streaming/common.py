@@ -23,13 +23,21 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 
 def read_pos_feed(spark: SparkSession, folder: str, pattern: str = "*",
-                  files_per_batch: int | None = None) -> DataFrame:
+                  files_per_batch: int | None = None, recursive: bool = False) -> DataFrame:
     """The POS feed as a stream of the Parquet files in ``folder`` matching ``pattern``.
 
     Files are taken in arrival order; ``files_per_batch`` bounds the size of a
-    micro-batch. The declared feed schema is used, never an inferred one.
+    micro-batch; ``recursive`` also reads files in sub-folders (one per
+    landing, say). The declared feed schema is used, never an inferred one.
     """
     reader = spark.readStream.schema(POS_SALES_FEED).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     return reader.parquet(folder)
+
+
+def create_output(spark: SparkSession, path: str, schema) -> None:
+    """Make sure the append-only output at ``path`` exists, so it reads as empty before any batch."""
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)

@@ -13,12 +13,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmart.streaming.common import read_pos_feed
+from shelfmart.schemas import POS_MONEY
+from shelfmart.streaming.common import create_output, read_pos_feed
 
 TOTAL_KEYS = ("src_nm", "retlr_nm", "fisc_yr_wk", "sold_to_nbr", "gtin", "gtin_type_cd")
 
+PARTIALS_SCHEMA = T.StructType(
+    [T.StructField(k, T.StringType()) for k in TOTAL_KEYS]
+    + [T.StructField("sale_val", POS_MONEY), T.StructField("sale_qty", T.LongType()),
+       T.StructField("sale_vol_lb_val", POS_MONEY), T.StructField("row_count", T.LongType()),
+       T.StructField("batch_id", T.LongType())])
+
 
 def batch_partials(batch: DataFrame, batch_id: int) -> DataFrame:
     """Partial weekly sums of one micro-batch, tagged with its id."""
@@ -33,6 +41,8 @@ def batch_partials(batch: DataFrame, batch_id: int) -> DataFrame:
 def start_pos_weekly_totals(feed: DataFrame, output: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
     """Start the stream that appends per-batch partial totals to ``output``."""
+    create_output(feed.sparkSession, output, PARTIALS_SCHEMA)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch_partials(batch, batch_id).write.mode("append").parquet(output)
 
@@ -43,7 +53,7 @@ def start_pos_weekly_totals(feed: DataFrame, output: str, checkpoint: str,
 
 def pos_weekly_totals(spark: SparkSession, output: str) -> DataFrame:
     """Current totals from the partials in ``output``, one copy per batch and key."""
-    partials = spark.read.parquet(output)
+    partials = spark.read.schema(PARTIALS_SCHEMA).parquet(output)
     once = partials.dropDuplicates(["batch_id", *TOTAL_KEYS])
     return once.groupBy(*TOTAL_KEYS).agg(
         F.sum("sale_val").alias("sale_val"),
@@ -53,8 +63,9 @@ def pos_weekly_totals(spark: SparkSession, output: str) -> DataFrame:
 
 
 def run_pos_weekly_totals(spark: SparkSession, folder: str, pattern: str, output: str, checkpoint: str,
-                          files_per_batch: int | None = None) -> DataFrame:
+                          files_per_batch: int | None = None, recursive: bool = False) -> DataFrame:
     """Process every feed file available now, then return the current totals."""
-    query = start_pos_weekly_totals(read_pos_feed(spark, folder, pattern, files_per_batch), output, checkpoint)
+    feed = read_pos_feed(spark, folder, pattern, files_per_batch, recursive)
+    query = start_pos_weekly_totals(feed, output, checkpoint)
     query.awaitTermination()
     return pos_weekly_totals(spark, output)

@@ -11,10 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmart.rules import DEFAULT_RULES, Rules
-from shelfmart.streaming.common import read_pos_feed
+from shelfmart.streaming.common import create_output, read_pos_feed
+
+
+def snapshot_schema(rules: Rules = DEFAULT_RULES) -> T.StructType:
+    return T.StructType([T.StructField(f"{f}_max", T.DateType()) for f in rules.main_feeds]
+                        + [T.StructField("batch_id", T.LongType())])
 
 
 def feed_maxima_stream(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -27,6 +33,8 @@ def feed_maxima_stream(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 def start_run_date(feed: DataFrame, output: str, checkpoint: str, rules: Rules = DEFAULT_RULES,
                    available_now: bool = True) -> StreamingQuery:
     """Start the stream that appends a snapshot of the feed maxima per batch."""
+    create_output(feed.sparkSession, output, snapshot_schema(rules))
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(output)
 
@@ -39,7 +47,7 @@ def start_run_date(feed: DataFrame, output: str, checkpoint: str, rules: Rules =
 def current_run_date(spark: SparkSession, output: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row from the newest snapshot: each feed's latest date and the reporting date."""
     names = [f"{f}_max" for f in rules.main_feeds]
-    latest = spark.read.parquet(output).agg(
+    latest = spark.read.schema(snapshot_schema(rules)).parquet(output).agg(
         F.max_by(F.struct(*names), F.col("batch_id")).alias("s"))
     cols = [F.col(f"s.{n}") for n in names]
     run_date = F.least(*cols) if len(cols) > 1 else cols[0]
@@ -47,8 +55,10 @@ def current_run_date(spark: SparkSession, output: str, rules: Rules = DEFAULT_RU
 
 
 def run_run_date(spark: SparkSession, folder: str, pattern: str, output: str, checkpoint: str,
-                 rules: Rules = DEFAULT_RULES, files_per_batch: int | None = None) -> DataFrame:
+                 rules: Rules = DEFAULT_RULES, files_per_batch: int | None = None,
+                 recursive: bool = False) -> DataFrame:
     """Process every feed file available now, then return the current reporting date."""
-    query = start_run_date(read_pos_feed(spark, folder, pattern, files_per_batch), output, checkpoint, rules)
+    feed = read_pos_feed(spark, folder, pattern, files_per_batch, recursive)
+    query = start_run_date(feed, output, checkpoint, rules)
     query.awaitTermination()
     return current_run_date(spark, output, rules)
