@@ -22,6 +22,8 @@ PIVOT_KEYS = ("plan_to_nbr", "fisc_yr", "fisc_qtr", "fisc_pd", "fisc_yr_qtr", "f
               "dp_bu_cd", "val_curr_cd", "ytd_ytg_cd", "meas_nm", "src_nm")
 
 WEEKLY_KEYS = ("src_nm", "retlr_nm", "fisc_yr", "fisc_wk", "sold_to_nbr", "gtin", "gtin_type_cd")
+# The columns a weekly sum shares with the same week a year earlier.
+STORE_WEEK_KEYS = ("src_nm", "retlr_nm", "sold_to_nbr", "gtin", "fisc_wk")
 POS_MEASURES = ("sale_val", "sale_qty", "sale_vol_lb_val")
 
 
@@ -121,7 +123,7 @@ def weekly_sales_prior(pos: DataFrame, run_date: datetime.date | None,
 
 
 def weekly_sales_both(pos: DataFrame, run_date: datetime.date | None,
-                      rules: Rules = DEFAULT_RULES) -> DataFrame:
+                      rules: Rules = DEFAULT_RULES, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Current and prior weekly sums from one scan and one shuffle.
 
     The two windows overlap, and both group by the same seven keys, so one
@@ -129,10 +131,19 @@ def weekly_sales_both(pos: DataFrame, run_date: datetime.date | None,
     rows, ``yr_ago_sale_*`` over prior rows, and the flags ``in_current`` /
     ``in_prior`` telling whether the key has rows in each window. The scan reads
     the union of the windows once, with the date bounds pushed down.
+
+    With ``partition_by`` (a subset of the seven keys) the rows are shuffled on
+    those columns instead of all seven, so that a later join on exactly those
+    columns finds both of its sides already partitioned and needs no shuffle.
     """
     cur = in_window(run_date, rules.current_window_days)
     prior = in_window(run_date, rules.prior_window_days)
-    rows = _weekly_rows(pos.where(cur | prior)).withColumns({"_cur": cur, "_prior": prior})
+    rows = _weekly_rows(pos.where(cur | prior))
+    if partition_by:
+        rows = rows.repartition(*partition_by)
+    # Flags are added after the shuffle: every consumer then shares one
+    # identical exchange, which Spark runs once and reuses.
+    rows = rows.withColumns({"_cur": cur, "_prior": prior})
     sums: list[Column] = []
     for m in POS_MEASURES:
         sums.append(F.sum(F.when(F.col("_cur"), F.col(m))).alias(m))
@@ -190,13 +201,11 @@ def to_date_totals(base: DataFrame, latest_yr: int | None, latest_qtr_key: int |
     aggs += [F.sum(F.when(F.col("_qtd"), F.col(m))).alias(f"_qtd_{m}") for m in measures]
     aggs += [F.sum(F.when(F.col("_ytd"), F.col(m))).alias(f"_ytd_{m}") for m in measures]
     totals = rows.groupBy(*TIMEFRAME_KEYS).agg(*aggs)
-    parts = []
-    for tf in timeframes:
-        tag = tf.lower()
-        parts.append(totals.where(F.col(f"_has_{tag}")).select(
-            *TIMEFRAME_KEYS[:2], F.lit(tf).alias("tmfrm_cd"), *TIMEFRAME_KEYS[2:],
-            *[F.col(f"_{tag}_{m}").alias(m) for m in measures]))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
+    # One output row per timeframe a group has, from a single pass over the
+    # aggregate (a union of two filtered copies would plan the aggregation twice).
+    per_timeframe = F.array(*[
+        F.struct(F.lit(tf).alias("tmfrm_cd"), F.col(f"_has_{tf.lower()}").alias("_keep"),
+                 *[F.col(f"_{tf.lower()}_{m}").alias(m) for m in measures])
+        for tf in timeframes])
+    out = totals.select(*TIMEFRAME_KEYS, F.inline(per_timeframe)).where(F.col("_keep"))
     return out.select(*out_cols)

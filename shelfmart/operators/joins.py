@@ -149,6 +149,12 @@ def attach_week_end(pos: DataFrame, calendar: DataFrame, label=None,
 
 
 YOY_KEYS = ("src_nm", "fisc_yr", "fisc_wk", "retlr_nm", "sold_to_nbr", "gtin", "gtin_type_cd")
+STORE_WEEK_KEYS = ("src_nm", "retlr_nm", "sold_to_nbr", "gtin", "fisc_wk")
+
+
+def year_over_year_keys(match_gtin_type: bool = False) -> tuple[str, ...]:
+    """Equality keys of the year-over-year join (the year is compared separately)."""
+    return STORE_WEEK_KEYS + (("gtin_type_cd",) if match_gtin_type else ())
 
 
 def align_year_over_year(current: DataFrame, prior: DataFrame, match_gtin_type: bool = False) -> DataFrame:
@@ -160,25 +166,30 @@ def align_year_over_year(current: DataFrame, prior: DataFrame, match_gtin_type:
     ``match_gtin_type``; otherwise m current and n prior types of one key give
     m x n rows. Key columns come from the current side, else from the prior side
     with its year moved forward one. ``avail`` says which sides are present.
+
+    The join is keyed on :func:`year_over_year_keys` only; the year relation is
+    a join condition. A side already hash-partitioned on those keys (see
+    ``weekly_sales_both(partition_by=...)``) is therefore joined where it lies,
+    without another shuffle. Each key holds a few fiscal years, so comparing
+    years inside a key is cheap.
     """
+    keys = year_over_year_keys(match_gtin_type)
     p = prior.select(
         *[F.col(k).alias(f"_p_{k}") for k in YOY_KEYS],
-        (F.col("fisc_yr").cast("int") + 1).alias("_p_next_yr"),
+        F.col("fisc_yr").cast("int").alias("_p_yr"),
         "yr_ago_sale_val", "yr_ago_sale_qty", "yr_ago_sale_vol_lb_val")
     c = current.withColumn("_c_yr", F.col("fisc_yr").cast("int"))
-    cond = [c["src_nm"] == p["_p_src_nm"], c["retlr_nm"] == p["_p_retlr_nm"],
-            c["sold_to_nbr"] == p["_p_sold_to_nbr"], c["gtin"] == p["_p_gtin"],
-            c["_c_yr"] == p["_p_next_yr"], c["fisc_wk"] == p["_p_fisc_wk"]]
-    if match_gtin_type:
-        cond.append(c["gtin_type_cd"] == p["_p_gtin_type_cd"])
+    cond = [c[k] == p[f"_p_{k}"] for k in keys]
+    # Written as a difference so the planner keeps it a condition, not a key.
+    cond.append((c["_c_yr"] - p["_p_yr"]) == 1)
     joined = c.join(p, cond, "full")
-    keys = {k: F.coalesce(F.col(k), F.col(f"_p_{k}")) for k in YOY_KEYS}
-    keys["fisc_yr"] = F.coalesce(F.col("fisc_yr"), F.col("_p_next_yr").cast("string"))
+    merged = {k: F.coalesce(F.col(k), F.col(f"_p_{k}")) for k in YOY_KEYS}
+    merged["fisc_yr"] = F.coalesce(F.col("fisc_yr"), (F.col("_p_yr") + 1).cast("string"))
     avail = (F.when(F.col("fisc_wk").isNull(), F.lit("LY"))
              .when(F.col("_p_fisc_wk").isNull(), F.lit("CUR"))
              .otherwise(F.lit("BOTH")))
     return joined.select(
-        *[keys[k].alias(k) for k in YOY_KEYS],
+        *[merged[k].alias(k) for k in YOY_KEYS],
         "sale_val", "sale_qty", "sale_vol_lb_val",
         "yr_ago_sale_val", "yr_ago_sale_qty", "yr_ago_sale_vol_lb_val",
         avail.alias("avail"))

@@ -25,6 +25,7 @@ from shelfmart.operators import (
     split_weekly_sales,
     weekly_sales_both,
 )
+from shelfmart.operators.joins import year_over_year_keys
 from shelfmart.rules import DEFAULT_RULES, Rules
 from shelfmart.schemas import FINANCE_SECTION_COLUMNS, POS_SECTION_COLUMNS
 
@@ -43,7 +44,8 @@ def pos_year_over_year(pos: DataFrame, run_date: datetime.date | None, rules: Ru
     GTIN types, so no sum is repeated.
     """
     match = rules.match_gtin_type if match_gtin_type is None else match_gtin_type
-    current, prior = split_weekly_sales(weekly_sales_both(pos, run_date, rules))
+    both = weekly_sales_both(pos, run_date, rules, partition_by=year_over_year_keys(match))
+    current, prior = split_weekly_sales(both)
     return align_year_over_year(current, prior, match_gtin_type=match)
 
 
