@@ -24,6 +24,7 @@ from shelfmart.sources import (
     scan_customers as _scan_customers,
     scan_fiscal_calendar as _scan_fiscal_calendar,
     scan_pos_sales as _scan_pos_sales,
+    scan_pos_feed as _scan_pos_feed,
     scan_products as _scan_products,
     scan_sales_tracker as _scan_sales_tracker,
     table_path,
@@ -372,6 +373,16 @@ def mixed_currency_groups(spark: SparkSession, folder: str, rules: Rules = DEFAU
     return checks.mixed_currency_groups(base, anchors, rules)
 
 
+def duplicate_pos_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Exactly repeated POS rows per source and week, with the sales counted again."""
+    return checks.duplicate_pos_rows(_scan_pos_feed(spark, table_path(folder, "pos_sales")))
+
+
+def late_pos_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """POS rows per source and lateness class."""
+    return checks.late_pos_rows(_scan_pos_feed(spark, table_path(folder, "pos_sales")))
+
+
 # Streams ---------------------------------------------------------------------------
 
 def pos_weekly_totals_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -197,3 +197,48 @@ def mixed_currency_groups(base: DataFrame, anchors: RunAnchors, rules: Rules = D
             .agg(F.count_distinct("val_curr_cd").alias("currencies"),
                  F.bool_or(F.col("val_curr_cd").isNull()).alias("has_null_currency"))
             .where(F.col("currencies") >= 2))
+
+
+def duplicate_pos_rows(feed: DataFrame) -> DataFrame:
+    """Exactly repeated POS rows (re-sent files) per source and week, and the sales counted again.
+
+    Rows are compared on every stored column, load time included, nulls equal.
+    One row per (source, week label) having repeats: ``repeated_rows`` distinct
+    repeated contents, ``extra_copies`` copies beyond the first, and
+    ``extra_sale_val`` / ``extra_sale_qty`` the sales those extra copies add to
+    any sum. An exact check must compare whole rows, so this is one shuffle of
+    the fact; the second aggregation only sees the repeated contents.
+    """
+    copies = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    extra = F.col("_n") - 1
+    return copies.groupBy("src_nm", "fisc_yr_wk").agg(
+        F.count(F.lit(1)).alias("repeated_rows"),
+        F.sum(extra).alias("extra_copies"),
+        F.sum(F.col("sale_val") * extra.cast("decimal(20,0)")).cast("decimal(38,2)").alias("extra_sale_val"),
+        F.sum(F.col("sale_qty") * extra).alias("extra_sale_qty"))
+
+
+# Lateness classes of a POS row: days from the sale date to the load date.
+LATENESS_CLASSES = (("before_sale", None, -1), ("0-7", 0, 7), ("8-28", 8, 28), ("29-91", 29, 91), ("92+", 92, None))
+
+
+def late_pos_rows(feed: DataFrame) -> DataFrame:
+    """POS rows per source and lateness class, with their sales and the longest delay.
+
+    Lateness is the number of days from the sale date ``fisc_dt`` to the load
+    date of ``upld_ts``. Rows loaded weeks or months late change weeks a
+    previous refresh already published.
+    """
+    days = F.datediff(F.to_date("upld_ts"), F.col("fisc_dt"))
+    lateness = None
+    for name, low, high in LATENESS_CLASSES:
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (days >= low)
+        if high is not None:
+            cond = cond & (days <= high)
+        lateness = F.when(cond, F.lit(name)) if lateness is None else lateness.when(cond, F.lit(name))
+    return feed.groupBy("src_nm", lateness.alias("lateness")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("sale_val").alias("sale_val"),
+        F.max(days).alias("max_days_late"))

@@ -8,6 +8,7 @@ from shelfmart.sources.tables import (
     read_inputs,
     scan_customers,
     scan_fiscal_calendar,
+    scan_pos_feed,
     scan_pos_sales,
     scan_products,
     scan_sales_tracker,
@@ -17,6 +18,6 @@ from shelfmart.sources.tables import (
 
 __all__ = [
     "Inputs", "SchemaMismatch", "check_schema", "default_table_root", "full_refresh",
-    "materialize", "read_inputs", "scan_customers", "scan_fiscal_calendar", "scan_pos_sales",
+    "materialize", "read_inputs", "scan_customers", "scan_fiscal_calendar", "scan_pos_feed", "scan_pos_sales",
     "scan_products", "scan_sales_tracker", "scan_table", "table_path",
 ]

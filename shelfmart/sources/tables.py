@@ -61,6 +61,11 @@ def scan_pos_sales(spark: SparkSession, src: str) -> DataFrame:
     return scan_table(spark, src, schemas.POS_SALES, "pos_sales")
 
 
+def scan_pos_feed(spark: SparkSession, src: str) -> DataFrame:
+    """The POS fact with each row's load time ``upld_ts``, for checks of how rows arrive."""
+    return scan_table(spark, src, schemas.POS_SALES_FEED, "pos_sales")
+
+
 def scan_customers(spark: SparkSession, src: str) -> DataFrame:
     """Store master with the account each store rolls up to."""
     return scan_table(spark, src, schemas.CUSTOMERS, "customers")

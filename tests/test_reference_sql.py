@@ -65,6 +65,8 @@ CASES = {
     "lost_pos_sales": (jobs.lost_pos_sales, sql.LOST_POS_SALES_SQL),
     "missing_week_end": (jobs.missing_week_end, sql.MISSING_WEEK_END_SQL),
     "mixed_currency_groups": (jobs.mixed_currency_groups, sql.MIXED_CURRENCY_GROUPS_SQL),
+    "duplicate_pos_rows": (jobs.duplicate_pos_rows, sql.DUPLICATE_POS_ROWS_SQL),
+    "late_pos_rows": (jobs.late_pos_rows, sql.LATE_POS_ROWS_SQL),
     "pos_weekly_totals_stream": (jobs.pos_weekly_totals_stream, sql.POS_WEEKLY_TOTALS_STREAM_SQL),
     "run_date_stream": (jobs.run_date_stream, sql.RUN_DATE_STREAM_SQL),
 }
