@@ -68,10 +68,13 @@ def distinct_accounts(customers: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
 def feed_maxima(pos: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row with the latest sale date of each main feed, ``<feed>_max``.
 
-    A single pass over two columns; a feed with no rows gives null.
+    The latest date is taken per source name first (a pass over two columns
+    that a source-partitioned table can answer from metadata), then the feed
+    patterns are applied to those few rows. A feed with no rows gives null.
     """
-    return pos.agg(*[
-        F.max(F.when(F.col("src_nm").contains(feed), F.col("fisc_dt"))).alias(f"{feed}_max")
+    per_source = pos.groupBy("src_nm").agg(F.max("fisc_dt").alias("_latest"))
+    return per_source.agg(*[
+        F.max(F.when(F.col("src_nm").contains(feed), F.col("_latest"))).alias(f"{feed}_max")
         for feed in rules.main_feeds])
 
 

@@ -54,7 +54,8 @@ def start_pos_weekly_totals(feed: DataFrame, output: str, checkpoint: str,
 def pos_weekly_totals(spark: SparkSession, output: str) -> DataFrame:
     """Current totals from the partials in ``output``, one copy per batch and key."""
     partials = spark.read.schema(PARTIALS_SCHEMA).parquet(output)
-    once = partials.dropDuplicates(["batch_id", *TOTAL_KEYS])
+    # Partitioning on the keys once serves both the de-duplication and the sum.
+    once = partials.repartition(*TOTAL_KEYS).dropDuplicates(["batch_id", *TOTAL_KEYS])
     return once.groupBy(*TOTAL_KEYS).agg(
         F.sum("sale_val").alias("sale_val"),
         F.sum("sale_qty").alias("sale_qty"),
