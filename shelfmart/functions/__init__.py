@@ -7,6 +7,7 @@ from shelfmart.functions.keys import (
     fiscal_week_text,
     fiscal_year_text,
     pad_key,
+    presence_flag,
     split_fiscal_week,
     year_of_fiscal_key,
 )
@@ -16,6 +17,6 @@ from shelfmart.functions.numbers import NUMERIC_TEXT, is_numeric_text
 __all__ = [
     "HASH_PARTS", "NUMERIC_TEXT", "canonical_name", "classify_category", "fiscal_key",
     "fiscal_week_text", "fiscal_year_text", "is_numeric_text", "not_flagged",
-    "not_flagged_or_null", "null_safe_row_hash", "pad_key", "row_hash", "split_fiscal_week",
+    "not_flagged_or_null", "null_safe_row_hash", "pad_key", "presence_flag", "row_hash", "split_fiscal_week",
     "year_of_fiscal_key",
 ]

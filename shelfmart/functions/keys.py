@@ -49,3 +49,10 @@ def fiscal_week_text(label: ColumnOrName) -> Column:
 def split_fiscal_week(df: DataFrame, label: str = "fisc_yr_wk") -> DataFrame:
     """Add text columns ``fisc_yr`` and ``fisc_wk`` split from a week label."""
     return df.withColumns({"fisc_yr": fiscal_year_text(label), "fisc_wk": fiscal_week_text(label)})
+
+
+def presence_flag(current_week: ColumnOrName, prior_week: ColumnOrName) -> Column:
+    """Which sides of a year-over-year row exist: 'LY' if the current week is null, 'CUR' if the prior is, else 'BOTH'."""
+    return (F.when(col(current_week).isNull(), F.lit("LY"))
+            .when(col(prior_week).isNull(), F.lit("CUR"))
+            .otherwise(F.lit("BOTH")))

@@ -29,6 +29,8 @@ from shelfmart.operators.filters import (
 )
 from shelfmart.operators.joins import (
     align_year_over_year,
+    merge_aligned_keys,
+    year_over_year_keys,
     attach_account,
     attach_product,
     attach_retailer_account,
@@ -38,9 +40,11 @@ from shelfmart.operators.joins import (
     override_account,
     sized_broadcast,
 )
+from shelfmart.operators.projections import convert_units, fill_defaults, project_output, stamp_audit
 
 __all__ = [
-    "align_year_over_year", "attach_account", "attach_product", "attach_retailer_account",
+    "align_year_over_year", "attach_account", "convert_units", "fill_defaults", "merge_aligned_keys",
+    "project_output", "stamp_audit", "year_over_year_keys", "attach_product", "attach_retailer_account",
     "attach_store", "attach_week_end", "closed_rows", "common_data_date", "date_window",
     "distinct_accounts", "eligible_customers", "exclude_inactive", "feed_latest_dates",
     "feed_maxima", "filter_business_units", "filter_feed", "in_window", "latest_period",

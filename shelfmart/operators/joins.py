@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmart.functions import canonical_name
+from shelfmart.functions import canonical_name, presence_flag
 from shelfmart.operators.aggregates import distinct_accounts
 from shelfmart.operators.filters import eligible_customers
 from shelfmart.rules import DEFAULT_RULES, Rules
@@ -182,14 +182,19 @@ def align_year_over_year(current: DataFrame, prior: DataFrame, match_gtin_type:
     cond = [c[k] == p[f"_p_{k}"] for k in keys]
     # Written as a difference so the planner keeps it a condition, not a key.
     cond.append((c["_c_yr"] - p["_p_yr"]) == 1)
-    joined = c.join(p, cond, "full")
+    return merge_aligned_keys(c.join(p, cond, "full"))
+
+
+def merge_aligned_keys(joined: DataFrame) -> DataFrame:
+    """Year-over-year rows from the joined sides: keys from the current side, else the prior one.
+
+    The prior side's columns carry a ``_p_`` prefix and its numeric year
+    ``_p_yr``; a prior-only row takes that year plus one, as text.
+    """
     merged = {k: F.coalesce(F.col(k), F.col(f"_p_{k}")) for k in YOY_KEYS}
     merged["fisc_yr"] = F.coalesce(F.col("fisc_yr"), (F.col("_p_yr") + 1).cast("string"))
-    avail = (F.when(F.col("fisc_wk").isNull(), F.lit("LY"))
-             .when(F.col("_p_fisc_wk").isNull(), F.lit("CUR"))
-             .otherwise(F.lit("BOTH")))
     return joined.select(
         *[merged[k].alias(k) for k in YOY_KEYS],
         "sale_val", "sale_qty", "sale_vol_lb_val",
         "yr_ago_sale_val", "yr_ago_sale_qty", "yr_ago_sale_vol_lb_val",
-        avail.alias("avail"))
+        presence_flag("fisc_wk", "_p_fisc_wk").alias("avail"))

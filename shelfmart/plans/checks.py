@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from shelfmart.functions import canonical_name, is_numeric_text, not_flagged, pad_key
 from shelfmart.operators import (
     distinct_accounts,
-    eligible_customers,
     filter_business_units,
-    live_products,
     sized_broadcast,
     trailing_window,
     weekly_sales_both,

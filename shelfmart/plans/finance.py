@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.functions import classify_category, not_flagged
 from shelfmart.operators import attach_account, measure_columns, pivot_measures, to_date_totals
+from shelfmart.operators.projections import convert_units
 from shelfmart.plans.anchors import RunAnchors
 from shelfmart.rules import DEFAULT_RULES, Rules
 from shelfmart.schemas import POS_SECTION_COLUMNS
@@ -67,8 +68,9 @@ def sales_performance(timeframes: DataFrame, period_end, rules: Rules = DEFAULT_
     latest-data dates are the latest closed period's last week end.
     """
     period_end_col = F.lit(period_end).cast("date")
-    kept = timeframes.where(not_flagged("plan_to_nm", rules.inactive_marker))
-    lb = F.lit(rules.kg_to_lb)
+    kept = convert_units(timeframes.where(not_flagged("plan_to_nm", rules.inactive_marker)),
+                         {"actl_net_kg_val": "actl_net_lb_val",
+                          "yr_ago_actl_net_kg_val": "yr_ago_actl_net_lb_val"}, rules.kg_to_lb)
     return kept.select(
         F.lit("SALES_PERFORMANCE").alias("sectn_nm"),
         F.lit("NA").alias("sold_to_nbr"),
@@ -78,7 +80,6 @@ def sales_performance(timeframes: DataFrame, period_end, rules: Rules = DEFAULT_
         "plan_to_nm", "plan_to_nbr", "tmfrm_cd", "catg_nm", "dp_bu_cd", "comrcl_catg_cd", "src_nm",
         "actl_nsv", "yr_ago_actl_nsv", "actl_gsv", "yr_ago_actl_gsv",
         "actl_net_kg_val", "yr_ago_actl_net_kg_val",
-        (F.col("actl_net_kg_val") * lb).alias("actl_net_lb_val"),
-        (F.col("yr_ago_actl_net_kg_val") * lb).alias("yr_ago_actl_net_lb_val"),
+        "actl_net_lb_val", "yr_ago_actl_net_lb_val",
         "actl_gross_prft_val", "yr_ago_actl_gross_prft_val", "actl_trade_val", "yr_ago_trade_val",
         *pos_zero_columns())

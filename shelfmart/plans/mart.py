@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfmart.functions import HASH_PARTS, null_safe_row_hash, row_hash
 from shelfmart.operators import require_key
+from shelfmart.operators.projections import fill_defaults, project_output, stamp_audit
 from shelfmart.plans.anchors import RunAnchors, compute_anchors
 from shelfmart.plans.finance import finance_base, finance_timeframes, sales_performance
 from shelfmart.plans.pos import pos_enriched, pos_year_over_year, sales_value
@@ -16,7 +16,8 @@ from shelfmart.rules import DEFAULT_RULES, Rules
 from shelfmart.schemas import SECTION_COLUMNS, WEEKLY_SUMMARY_COLUMNS
 from shelfmart.sources import Inputs, full_refresh
 
-AUDIT_COLUMNS = ("dprct_ts", "upld_ts", "cre_ts", "updt_ts")
+# Defaults applied to the published attributes (after the row hash is taken).
+PUBLISHED_DEFAULTS = {"plan_to_nm": "", "catg_nm": "NA", "dp_bu_cd": "NA", "comrcl_catg_cd": "NA"}
 
 
 def finance_section(inputs: Inputs, anchors: RunAnchors, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -47,17 +48,10 @@ def publish_rows(stacked: DataFrame, rules: Rules = DEFAULT_RULES,
     rows = require_key(stacked, "plan_to_nbr")
     if not rules.null_safe_hash:
         rows = rows.withColumn("hash_key", row_hash(*HASH_PARTS))
-    rows = rows.withColumns({
-        "plan_to_nm": F.coalesce(F.col("plan_to_nm"), F.lit("")),
-        "catg_nm": F.coalesce(F.col("catg_nm"), F.lit("NA")),
-        "dp_bu_cd": F.coalesce(F.col("dp_bu_cd"), F.lit("NA")),
-        "comrcl_catg_cd": F.coalesce(F.col("comrcl_catg_cd"), F.lit("NA")),
-    })
+    rows = fill_defaults(rows, PUBLISHED_DEFAULTS)
     if rules.null_safe_hash:
         rows = rows.withColumn("hash_key", null_safe_row_hash(*HASH_PARTS))
-    load_time = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
-    rows = rows.withColumns({c: load_time for c in AUDIT_COLUMNS})
-    return rows.select(*WEEKLY_SUMMARY_COLUMNS)
+    return project_output(stamp_audit(rows, at), WEEKLY_SUMMARY_COLUMNS)
 
 
 def weekly_summary(inputs: Inputs, rules: Rules = DEFAULT_RULES, at: datetime.datetime | None = None,
