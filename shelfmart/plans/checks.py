@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.functions import canonical_name, is_numeric_text, not_flagged, pad_key
@@ -83,27 +83,39 @@ def yoy_presence_summary(yoy: DataFrame) -> DataFrame:
 _STORE_WEEK_KEY = ("src_nm", "sold_to_nbr", "gtin", "fisc_wk")
 
 
+def _complete(columns) -> Column:
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
+def _numeric_year() -> Column:
+    # Keys are matched across years as numbers. Stating this once, before the
+    # sides split, keeps both sides' inputs identical so their shuffle is reused.
+    return F.col("fisc_yr").cast("int").isNotNull()
+
+
 def window_key_counts(pos: DataFrame, run_date: datetime.date | None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row: store-product-week keys per window and current keys that find last year's week.
 
-    A key is (source, store, GTIN, year, week), all non-null.
+    A key is (source, store, GTIN, year, week), all non-null. The rows are
+    shuffled once on (source, store, GTIN, week); the key aggregation and the
+    year match then run where the rows lie.
     """
-    both = weekly_sales_both(pos, run_date, rules)
-    complete = F.lit(True)
-    for k in (*_STORE_WEEK_KEY, "fisc_yr"):
-        complete = complete & F.col(k).isNotNull()
-    keys = (both.where(complete)
+    both = weekly_sales_both(pos, run_date, rules, partition_by=_STORE_WEEK_KEY)
+    keys = (both.where(_complete((*_STORE_WEEK_KEY, "fisc_yr")) & _numeric_year())
             .groupBy(*_STORE_WEEK_KEY, "fisc_yr")
             .agg(F.bool_or("in_current").alias("cur"), F.bool_or("in_prior").alias("prior")))
-    shifted = (keys.where("prior")
-               .select(*[F.col(k).alias(f"_p_{k}") for k in _STORE_WEEK_KEY],
-                       (F.col("fisc_yr").cast("int") + 1).alias("_p_next_yr"))
-               .distinct()
-               .withColumn("_has_prior", F.lit(True)))
-    cond = [keys[k] == shifted[f"_p_{k}"] for k in _STORE_WEEK_KEY]
-    cond.append(keys["fisc_yr"].cast("int") == shifted["_p_next_yr"])
-    # The shifted prior keys are distinct, so the left join never multiplies keys.
-    flagged = keys.join(shifted, cond, "left")
+    prior_years = (keys.where("prior")
+                   .groupBy(*[F.col(k).alias(f"_p_{k}") for k in _STORE_WEEK_KEY],
+                            F.col("fisc_yr").cast("int").alias("_p_yr"))
+                   .agg(F.lit(True).alias("_has_prior")))
+    cond = [keys[k] == prior_years[f"_p_{k}"] for k in _STORE_WEEK_KEY]
+    # The year is a condition, not a key, so the join keeps the partitioning above.
+    cond.append((keys["fisc_yr"].cast("int") - prior_years["_p_yr"]) == 1)
+    # Prior keys are distinct per (store-week, year), so the left join never multiplies keys.
+    flagged = keys.join(prior_years, cond, "left")
     return flagged.agg(
         F.count(F.when(F.col("cur"), 1)).alias("cur_keys"),
         F.count(F.when(F.col("prior"), 1)).alias("prior_keys"),
@@ -114,19 +126,20 @@ _MATCH_KEY = ("src_nm", "retlr_nm", "sold_to_nbr", "gtin", "fisc_wk")
 
 
 def gtin_type_fanout(pos: DataFrame, run_date: datetime.date | None, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Year-over-year matches where several GTIN types multiply rows (joined_rows above 1)."""
-    both = weekly_sales_both(pos, run_date, rules)
-    complete = F.lit(True)
-    for k in (*_MATCH_KEY, "fisc_yr"):
-        complete = complete & F.col(k).isNotNull()
-    rows = both.where(complete)
+    """Year-over-year matches where several GTIN types multiply rows (joined_rows above 1).
+
+    Shares the mart's partitioning: one shuffle on the five store-product-week
+    columns serves the weekly sums, the per-key counts and the year match.
+    """
+    both = weekly_sales_both(pos, run_date, rules, partition_by=_MATCH_KEY)
+    rows = both.where(_complete((*_MATCH_KEY, "fisc_yr")) & _numeric_year())
     cur = rows.where("in_current").groupBy(*_MATCH_KEY, "fisc_yr").agg(F.count(F.lit(1)).alias("cur_rows"))
     prior = (rows.where("in_prior")
              .groupBy(*[F.col(k).alias(f"_p_{k}") for k in _MATCH_KEY],
-                      (F.col("fisc_yr").cast("int") + 1).alias("_p_next_yr"))
+                      F.col("fisc_yr").cast("int").alias("_p_yr"))
              .agg(F.count(F.lit(1)).alias("prior_rows")))
     cond = [cur[k] == prior[f"_p_{k}"] for k in _MATCH_KEY]
-    cond.append(cur["fisc_yr"].cast("int") == prior["_p_next_yr"])
+    cond.append((cur["fisc_yr"].cast("int") - prior["_p_yr"]) == 1)
     joined = cur.join(prior, cond, "inner")
     return (joined.withColumn("joined_rows", F.col("cur_rows") * F.col("prior_rows"))
             .where(F.col("joined_rows") > 1)
