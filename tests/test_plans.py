@@ -66,3 +66,21 @@ def test_scan_rejects_missing_or_retyped_columns(spark, scratch):
     assert scan_pos_sales(spark, f"{folder}/pos_sales.parquet").columns == [
         "src_nm", "fisc_dt", "fisc_yr_wk", "retlr_nm", "sold_to_nbr", "gtin", "gtin_type_cd", "sale_val",
         "sale_qty", "sale_vol_lb_val"]
+
+
+def final_plan(df) -> str:
+    df.collect()
+    return plan_text(df).split("== Initial Plan ==")[0]
+
+
+def test_year_over_year_scans_and_shuffles_pos_once(spark):
+    df = jobs.pos_year_over_year(spark, f"{data_root()}/sf0.001")
+    text = final_plan(df)
+    assert text.count("ReusedExchange") == 1
+    assert len(re.findall(r"\+- Exchange", text)) == 1
+    assert "SortMergeJoin FullOuter" in text
+
+
+def test_finance_totals_scan_the_tracker_once(spark):
+    df = jobs.finance_timeframes(spark, f"{data_root()}/sf0.001")
+    assert plan_text(df).count("sales_tracker.parquet]") == 1
