@@ -6,7 +6,7 @@ operators work on anyone's tables and a team can change a rule in one place.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 
 # Commercial category rules: (business units, finance categories, commercial
@@ -88,7 +88,6 @@ class Rules:
     null_safe_hash: bool = False
     # A dimension is broadcast only when its row count is at most this.
     broadcast_row_limit: int = 2_000_000
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def with_options(self, **changes) -> "Rules":
         """Return a copy with some fields changed."""
