@@ -7,10 +7,11 @@ or more. Linked texts, and texts linked through others, form one class.
 2. Each text gets ``KEYS`` order min-hashes: under one random order of all shingles, its ``MINIMA``
    smallest shingles in the order in which the text has them. Repeated shingles carry the number of
    their occurrence. Texts that agree on one order min-hash share a bucket.
-3. A bucket's members are put in a random order, and each is compared with the ``NEIGHBOURS`` that
-   follow. Small buckets are thus compared in full. In large ones each text meets others in every
-   bucket that it shares, in another order each time, so the pairs grow with the members and the
-   links of a large group still hold together. Very large buckets are first dealt into cells.
+3. A bucket's members are put in a random order, and each is compared with the next few. Small
+   buckets are thus compared in full. In large ones each text meets others in every bucket that it
+   shares, in another order each time, so the pairs grow with the members and the links of a large
+   group still hold together. Very large buckets are first dealt into cells. A second round, in new
+   orders, compares texts that the first has left in different classes, where a bucket has links.
 4. Each pair is aligned: shingles found in both texts, within a band around the diagonal, form the
    longest chain that keeps the order of both.
 5. Connected components of the links give the classes.
@@ -34,7 +35,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 KEYS = 14
 MINIMA = 3
-NEIGHBOURS = 10
+#: Members that follow in a bucket's order and are compared, by round.
+NEIGHBOURS = (5, 12)
 CELL_ROWS = 2000
 
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -168,17 +170,27 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"), "similarity": pa.array(scores, pa.float64())})
 
 
-def candidate_pairs(buckets: DataFrame) -> DataFrame:
-    """Distinct pairs (a < b) of neighbours from rows (doc_id, bucket)."""
+def shared_buckets(buckets: DataFrame) -> DataFrame:
+    """The rows (doc_id, bucket) whose bucket has other rows, dealt into cells of bounded size."""
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    cells = buckets.join(sizes, "bucket").select(
-        "doc_id",
-        F.xxhash64("bucket", F.pmod(F.xxhash64("doc_id", "bucket"), F.ceil(F.col("n") / CELL_ROWS))).alias("cell"))
-    order = Window.partitionBy("cell").orderBy(F.xxhash64("cell", "doc_id"), "doc_id").rowsBetween(1, NEIGHBOURS)
-    following = cells.select("doc_id", F.collect_list("doc_id").over(order).alias("others"))
-    pairs = following.select("doc_id", F.explode("others").alias("other"))
-    return pairs.where("doc_id != other").select(
-        F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+    part = F.pmod(F.xxhash64("doc_id", "bucket"), F.ceil(F.col("n") / CELL_ROWS))
+    return buckets.join(sizes, "bucket").select("doc_id", F.xxhash64("bucket", part).alias("cell"))
+
+
+def mixed_cells(cells: DataFrame) -> DataFrame:
+    """The rows (doc_id, class_id, cell) of cells that hold linked texts and others: texts there may still belong together."""
+    members = cells.groupBy("cell", "class_id").agg(F.count("*").alias("n"))
+    mixed = members.groupBy("cell").agg(F.count("*").alias("classes"), F.max("n").alias("most")).where("classes > 1 and most > 1")
+    return cells.join(mixed.select("cell"), "cell", "left_semi")
+
+
+def candidate_pairs(cells: DataFrame, neighbours: int) -> DataFrame:
+    """Distinct pairs (a < b) of near members of a cell, from rows (doc_id, class_id, cell), that differ in class."""
+    order = Window.partitionBy("cell").orderBy(F.xxhash64("cell", "doc_id", F.lit(neighbours)), "doc_id").rowsBetween(1, neighbours)
+    following = cells.select("doc_id", "class_id", F.collect_list(F.struct("doc_id", "class_id")).over(order).alias("others"))
+    other = F.expr("transform(filter(others, o -> o.class_id != class_id), o -> o.doc_id)")
+    pairs = following.select("doc_id", F.explode(other).alias("other"))
+    return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -196,14 +208,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = sketches.groupBy("words_a", "words_b").agg(F.min("doc_id").alias("text_id"))
     texts = saved(sketches.join(first, ["words_a", "words_b"]).select(
         "doc_id", "text_id", F.when(F.col("doc_id") == F.col("text_id"), F.col("keys")).alias("keys")), "texts")
-    pairs = saved(candidate_pairs(texts.select("doc_id", F.explode("keys").alias("bucket"))), "pairs")
-    compared = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    words = saved(rows.join(compared, "doc_id", "left_semi").mapInArrow(
+    cells = saved(shared_buckets(texts.select("doc_id", F.explode("keys").alias("bucket"))), "cells")
+    # The texts to compare grow with the corpus, so they are never broadcast.
+    words = saved(rows.join(cells.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi").mapInArrow(
         _word_arrays, f"doc_id {kind}, words binary"), "words")
-    both = (pairs.join(words.withColumnRenamed("doc_id", "a"), "a")
-            .join(words.select(F.col("doc_id").alias("b"), F.col("words").alias("other_words")), "b"))
-    links = both.mapInArrow(_align, f"a {kind}, b {kind}, similarity double").where(F.col("similarity") >= SIMILARITY)
-    classes = connected_components(links.select("a", "b")).withColumnRenamed("doc_id", "text_id")
+
+    classes = None
+    for neighbours in NEIGHBOURS:
+        if classes is None:
+            known = cells.withColumn("class_id", F.col("doc_id"))
+        else:
+            known = mixed_cells(cells.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id")))
+        pairs = saved(candidate_pairs(known, neighbours), "pairs")
+        both = (pairs.join(words.withColumnRenamed("doc_id", "a"), "a")
+                .join(words.select(F.col("doc_id").alias("b"), F.col("words").alias("other_words")), "b"))
+        found = both.mapInArrow(_align, f"a {kind}, b {kind}, similarity double").where(F.col("similarity") >= SIMILARITY).select("a", "b")
+        links = found if classes is None else found.union(classes.select("doc_id", "class_id"))
+        classes = connected_components(links)
+
+    classes = classes.withColumnRenamed("doc_id", "text_id")
     found = texts.select("doc_id", "text_id").join(classes, "text_id", "left").select(
         "doc_id", F.coalesce("class_id", "text_id").alias("class_id"))
     unknown = rows.where("doc_id is null").select("doc_id", F.lit(None).cast(kind).alias("class_id"))

@@ -35,11 +35,10 @@ ROWS = 4096
 
 
 class Tree(NamedTuple):
-    """By state and byte: log10 probability and next state; and the state at a text's start."""
+    """By state and byte: log10 probability and next state. State 0 is the empty context."""
 
     chance: np.ndarray
     following: np.ndarray
-    first: int
 
 
 def symbols(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +63,7 @@ def symbols(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (is_word, key, n): how often words, and runs of ``DEPTH`` + 1 bytes, occur."""
     for batch in batches:
-        for part in slices(batch.column("text"), 8_000_000):
+        for part in slices(batch.column("text")):
             starts, ends, begins = word_spans(part.data, part.offsets)
             out, first = symbols(part.data, part.offsets, starts, ends, begins)
             runs = np.zeros(len(out) - DEPTH, np.int64)
@@ -118,10 +117,7 @@ def grow_tree(runs: DataFrame) -> Tree:
                     following[i, byte] = order[depth + 1, context << 8 | byte]
     chance = np.log10(chance).astype(np.float32)
     chance[:, START] = 0
-    first = 0
-    for _ in range(DEPTH):
-        first = int(following[first, START])
-    return Tree(chance, following, first)
+    return Tree(chance, following)
 
 
 def tree_scores(tree: Tree, out: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -131,8 +127,7 @@ def tree_scores(tree: Tree, out: np.ndarray, first: np.ndarray) -> np.ndarray:
     padded = np.full(ROWS * width + DEPTH, START, np.uint8)
     padded[DEPTH:DEPTH + len(out)] = out
     at = np.arange(ROWS) * width
-    state, scores = np.full(ROWS, tree.first), np.zeros((width, ROWS), np.float32)
-    state[:] = 0
+    state, scores = np.zeros(ROWS, np.int32), np.zeros((width, ROWS), np.float32)
     for k in range(width + DEPTH):
         byte = padded[at + k]
         if k >= DEPTH:
@@ -165,7 +160,7 @@ def corpus_scores(docs: DataFrame, training: Column) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, keys, logs = model.value
         for batch in batches:
-            for part in slices(batch.column("text"), 4_000_000):
+            for part in slices(batch.column("text")):
                 starts, ends, begins = word_spans(part.data, part.offsets)
                 hashes = word_hashes(part.data, starts, ends).view(np.int64)
                 at = np.minimum(np.searchsorted(keys, hashes), max(len(keys) - 1, 0))
