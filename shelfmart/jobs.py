@@ -30,7 +30,7 @@ from shelfmart.sources import (
     table_path,
 )
 from shelfmart.sources.refresh import full_refresh
-from shelfmart.streaming import new_run_folder, run_pos_weekly_totals, run_run_date
+from shelfmart.streaming import catch_up_pos_weekly_totals, catch_up_run_date, job_run_folder, read_pos_table
 
 WEEKLY_SUMMARY_TABLE = "weekly_summary"
 
@@ -385,16 +385,20 @@ def late_pos_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streams ---------------------------------------------------------------------------
 
-def pos_weekly_totals_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the POS feed in ``folder`` into weekly totals; return them once caught up."""
-    run = new_run_folder(spark, "pos_weekly_totals")
-    return run_pos_weekly_totals(spark, folder, "pos_sales*.parquet", f"{run}/totals", f"{run}/checkpoint",
-                                 files_per_batch)
+def pos_weekly_totals_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None,
+                             run: str = "current") -> DataFrame:
+    """Stream the POS table into weekly totals; return them once caught up.
+
+    A later call goes on after the last committed batch. Another name for ``run`` starts over.
+    """
+    path = table_path(folder, "pos_sales")
+    own = job_run_folder(spark, "pos_weekly_totals", path, run)
+    return catch_up_pos_weekly_totals(read_pos_table(spark, path, files_per_batch), f"{own}/totals", f"{own}/checkpoint")
 
 
 def run_date_stream(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES,
-                    files_per_batch: int | None = None) -> DataFrame:
-    """Stream the POS feed in ``folder`` into the feed maxima and reporting date."""
-    run = new_run_folder(spark, "run_date")
-    return run_run_date(spark, folder, "pos_sales*.parquet", f"{run}/snapshots", f"{run}/checkpoint",
-                        rules, files_per_batch)
+                    files_per_batch: int | None = None, run: str = "current") -> DataFrame:
+    """Stream the POS table into the feed maxima and reporting date; resumes like the weekly totals."""
+    path = table_path(folder, "pos_sales")
+    own = job_run_folder(spark, "run_date", path, run)
+    return catch_up_run_date(read_pos_table(spark, path, files_per_batch), f"{own}/snapshots", f"{own}/checkpoint", rules)

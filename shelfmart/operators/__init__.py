@@ -21,7 +21,6 @@ from shelfmart.operators.filters import (
     eligible_customers,
     exclude_inactive,
     filter_business_units,
-    filter_feed,
     in_window,
     latest_period,
     require_key,
@@ -38,7 +37,6 @@ from shelfmart.operators.joins import (
     attach_week_end,
     live_products,
     override_account,
-    sized_broadcast,
 )
 from shelfmart.operators.projections import convert_units, fill_defaults, project_output, stamp_audit
 
@@ -47,8 +45,8 @@ __all__ = [
     "project_output", "stamp_audit", "year_over_year_keys", "attach_product", "attach_retailer_account",
     "attach_store", "attach_week_end", "closed_rows", "common_data_date", "date_window",
     "distinct_accounts", "eligible_customers", "exclude_inactive", "feed_latest_dates",
-    "feed_maxima", "filter_business_units", "filter_feed", "in_window", "latest_period",
+    "feed_maxima", "filter_business_units", "in_window", "latest_period",
     "live_products", "measure_columns", "override_account", "period_end_date", "pivot_measures",
-    "require_key", "sized_broadcast", "split_weekly_sales", "to_date_totals", "trailing_window",
+    "require_key", "split_weekly_sales", "to_date_totals", "trailing_window",
     "weekly_sales", "weekly_sales_both", "weekly_sales_prior", "weekly_sums",
 ]

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmart.functions import fiscal_key, fiscal_week_text, fiscal_year_text, pad_key
+from shelfmart.functions import fiscal_key, fiscal_week_text, fiscal_year_text, pad_key, read_number
 from shelfmart.operators.filters import eligible_customers, filter_business_units, in_window
 from shelfmart.rules import DEFAULT_RULES, Rules
 
@@ -41,7 +41,7 @@ def pivot_measures(tracker: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     each reported measure, the current column sums ``actl_meas_val`` and the
     year-ago column ``actl_yr_ago_meas_val``, read as double, over rows of that
     measure; rows of other measures add 0. A non-numeric value under a reported
-    measure fails the job (ANSI cast).
+    measure fails the job.
     """
     rows = filter_business_units(tracker, rules.business_units)
     keys = [
@@ -53,9 +53,9 @@ def pivot_measures(tracker: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     sums = []
     for measure, cur, ago in rules.measures:
         is_measure = F.col("meas_nm") == measure
-        sums.append(F.sum(F.when(is_measure, F.col("actl_meas_val").cast("double"))
+        sums.append(F.sum(F.when(is_measure, read_number("actl_meas_val"))
                           .otherwise(F.lit(0.0))).alias(cur))
-        sums.append(F.sum(F.when(is_measure, F.col("actl_yr_ago_meas_val").cast("double"))
+        sums.append(F.sum(F.when(is_measure, read_number("actl_yr_ago_meas_val"))
                           .otherwise(F.lit(0.0))).alias(ago))
     return rows.groupBy(*keys).agg(*sums)
 

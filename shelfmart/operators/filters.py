@@ -43,11 +43,6 @@ def require_key(df: DataFrame, column: str = "plan_to_nbr") -> DataFrame:
     return df.where(F.col(column).isNotNull())
 
 
-def filter_feed(df: DataFrame, pattern: str, column: str = "src_nm") -> DataFrame:
-    """Keep rows whose ``column`` contains ``pattern`` (case-sensitive substring)."""
-    return df.where(F.col(column).contains(pattern))
-
-
 def date_window(run_date: datetime.date | None, days: tuple[int, int]):
     """Inclusive (from, to) dates ``days`` = (from_days, to_days) before ``run_date``."""
     if run_date is None:
@@ -87,11 +82,12 @@ def latest_period(tracker: DataFrame, latest_qtr_key: int | None,
     """Closed finance rows of the reported units in the quarter ``latest_qtr_key``.
 
     ``latest_qtr_key`` is the global maximum of the quarter key over closed
-    rows (see :func:`shelfmart.plans.anchors.compute_anchors`); passing it as a
-    literal lets Spark push the filter down. Adds ``fisc_yr_qtr``.
+    rows (see :func:`shelfmart.plans.anchors.compute_anchors`); its year and
+    quarter are plain filters, which Spark pushes into the scan. Adds ``fisc_yr_qtr``.
     """
     rows = closed_rows(filter_business_units(tracker, rules.business_units), rules)
     rows = rows.withColumn("fisc_yr_qtr", fiscal_key("fisc_yr", "fisc_qtr"))
     if latest_qtr_key is None:
         return rows.where(F.lit(False))
-    return rows.where(F.col("fisc_yr_qtr") == F.lit(latest_qtr_key))
+    year, quarter = divmod(latest_qtr_key, 1000)
+    return rows.where((F.col("fisc_yr") == year) & (F.col("fisc_qtr") == quarter))

@@ -1,10 +1,10 @@
 """Joins of the mart.
 
-Facts are joined to small dimensions. A dimension is broadcast only after its
-row count has been checked against ``Rules.broadcast_row_limit``; beyond that
-the join is left to Spark's planner (sort-merge, with adaptive execution
-splitting skewed partitions). Dimensions are filtered and narrowed before the
-check so that only the columns the join needs are shipped.
+Facts are joined to small dimensions, which are filtered and narrowed first. Spark
+broadcasts a dimension if its estimated bytes lie below
+``spark.sql.autoBroadcastJoinThreshold``. Beyond that it shuffles both sides, and
+adaptive execution splits skewed partitions. Raise the setting for larger
+dimensions that still fit an executor.
 """
 
 from __future__ import annotations
@@ -21,24 +21,6 @@ POS_COLUMNS = ("src_nm", "fisc_dt", "fisc_yr_wk", "retlr_nm", "sold_to_nbr", "gt
                "sale_val", "sale_qty", "sale_vol_lb_val")
 
 
-def within_rows(df: DataFrame, row_limit: int) -> bool:
-    """True when ``df`` has at most ``row_limit`` rows.
-
-    Counts at most ``row_limit + 1`` rows, so the check itself stays cheap even
-    when the answer is no.
-    """
-    return df.limit(row_limit + 1).count() <= row_limit
-
-
-def sized_broadcast(dim: DataFrame, row_limit: int = DEFAULT_RULES.broadcast_row_limit) -> DataFrame:
-    """Mark ``dim`` for broadcast if it has at most ``row_limit`` rows, else return it unchanged.
-
-    Beyond the limit the join is left to the planner: a shuffled sort-merge
-    join whose skewed partitions adaptive execution can split.
-    """
-    return F.broadcast(dim) if within_rows(dim, row_limit) else dim
-
-
 def attach_account(fact: DataFrame, customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Left-join finance rows to the eligible accounts on the padded account id.
 
@@ -48,7 +30,7 @@ def attach_account(fact: DataFrame, customers: DataFrame, rules: Rules = DEFAULT
     """
     accounts = distinct_accounts(customers, rules).select(
         "plan_to_nbr", F.col("plan_to_nm").alias("_raw_plan_to_nm"))
-    joined = fact.join(sized_broadcast(accounts, rules.broadcast_row_limit), "plan_to_nbr", "left")
+    joined = fact.join(accounts, "plan_to_nbr", "left")
     return joined.withColumn(
         "plan_to_nm", canonical_name("_raw_plan_to_nm", rules.collapsed_name_prefixes)
     ).drop("_raw_plan_to_nm")
@@ -61,7 +43,7 @@ def attach_store(pos: DataFrame, customers: DataFrame, rules: Rules = DEFAULT_RU
     hier_d_sales_mgmt_a_nm``. A store with two eligible records doubles its rows.
     """
     stores = eligible_customers(customers, rules)
-    joined = pos.join(sized_broadcast(stores, rules.broadcast_row_limit), "sold_to_nbr", "inner")
+    joined = pos.join(stores, "sold_to_nbr", "inner")
     return joined.select(*pos.columns, "sold_to_nm", "plan_to_nbr", "plan_to_nm", "tdlinx_nbr",
                          "hier_d_sales_mgmt_a_nm")
 
@@ -74,7 +56,7 @@ def _retailer_accounts(customers: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _join_retailer_accounts(pos: DataFrame, customers: DataFrame, rules: Rules) -> DataFrame:
-    accounts = sized_broadcast(_retailer_accounts(customers, rules), rules.broadcast_row_limit)
+    accounts = _retailer_accounts(customers, rules)
     # The dimension holds only account-level retailer names, so equality alone
     # restricts matches to those retailers.
     return pos.join(accounts, pos["retlr_nm"] == accounts["_acct_nm"], "left")
@@ -131,7 +113,7 @@ def attach_product(pos: DataFrame, products: DataFrame, rules: Rules = DEFAULT_R
     dropped: without a live record the three are null; a GTIN with two live
     records doubles its rows. Broadcasting also makes a hot GTIN harmless.
     """
-    live = sized_broadcast(live_products(products, rules), rules.broadcast_row_limit)
+    live = live_products(products, rules)
     return pos.join(live, "gtin", "left").select(*pos.columns, "catg_nm", "dp_bu_cd", "comrcl_catg_cd")
 
 
@@ -144,7 +126,7 @@ def attach_week_end(pos: DataFrame, calendar: DataFrame, label=None,
     """
     label = F.col("fisc_yr_wk") if label is None else label
     weeks = calendar.select(F.col("fisc_yr_wk").alias("_wk_label"), "fisc_wk_end_dt")
-    weeks = sized_broadcast(weeks, rules.broadcast_row_limit)
+    weeks = weeks
     return pos.join(weeks, label == weeks["_wk_label"], "left").drop("_wk_label")
 
 

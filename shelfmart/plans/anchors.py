@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfmart.functions import fiscal_key, year_of_fiscal_key
+from shelfmart.functions import fiscal_key, is_numeric_text, year_of_fiscal_key
 from shelfmart.operators import (
-    closed_rows,
     common_data_date,
     date_window,
     filter_business_units,
@@ -36,6 +35,7 @@ class RunAnchors:
     latest_qtr_key: int | None
     latest_pd_key: int | None
     period_end: datetime.date | None
+    invalid_values: int = 0
 
     @property
     def year_of_latest_qtr(self) -> int | None:
@@ -43,12 +43,17 @@ class RunAnchors:
 
 
 def finance_maxima(tracker: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row: latest fiscal year, quarter key and period key over closed rows of the reported units."""
-    rows = closed_rows(filter_business_units(tracker, rules.business_units), rules)
+    """One row over the reported units: latest fiscal year, quarter key and period key of closed rows,
+    and the rows of any year or flag whose value under a reported measure is no number."""
+    rows = filter_business_units(tracker, rules.business_units)
+    closed = lambda key: F.max(F.when(F.col("ytd_ytg_cd") == rules.closed_period_flag, key))
+    readable = F.coalesce(is_numeric_text("actl_meas_val"), F.lit(True)) & F.coalesce(is_numeric_text("actl_yr_ago_meas_val"), F.lit(True))
+    reported = F.col("meas_nm").isin(*[measure for measure, _, _ in rules.measures])
     return rows.agg(
-        F.max("fisc_yr").alias("latest_yr"),
-        F.max(fiscal_key("fisc_yr", "fisc_qtr")).alias("latest_qtr_key"),
-        F.max(fiscal_key("fisc_yr", "fisc_pd")).alias("latest_pd_key"))
+        closed(F.col("fisc_yr")).alias("latest_yr"),
+        closed(fiscal_key("fisc_yr", "fisc_qtr")).alias("latest_qtr_key"),
+        closed(fiscal_key("fisc_yr", "fisc_pd")).alias("latest_pd_key"),
+        F.count_if(reported & ~readable).alias("invalid_values"))
 
 
 def compute_run_date(pos: DataFrame, rules: Rules = DEFAULT_RULES) -> datetime.date | None:
@@ -62,7 +67,8 @@ def compute_anchors(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> RunAnchors:
     fin = finance_maxima(inputs.sales_tracker, rules).first()
     period_end = period_end_date(inputs.fiscal_calendar, fin["latest_pd_key"]).first()["fisc_wk_end_dt"]
     return RunAnchors(run_date=run_date, latest_yr=fin["latest_yr"], latest_qtr_key=fin["latest_qtr_key"],
-                      latest_pd_key=fin["latest_pd_key"], period_end=period_end)
+                      latest_pd_key=fin["latest_pd_key"], period_end=period_end,
+                      invalid_values=fin["invalid_values"])
 
 
 RUN_ANCHORS_SCHEMA = T.StructType([

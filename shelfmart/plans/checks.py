@@ -15,7 +15,6 @@ from shelfmart.functions import canonical_name, is_numeric_text, not_flagged, pa
 from shelfmart.operators import (
     distinct_accounts,
     filter_business_units,
-    sized_broadcast,
     trailing_window,
     weekly_sales_both,
 )
@@ -69,7 +68,7 @@ def unmatched_finance_accounts(tracker: DataFrame, customers: DataFrame, rules:
               .agg(F.count(F.lit(1)).alias("rows"),
                    F.count(F.when(F.col("ytd_ytg_cd") == rules.closed_period_flag, 1)).alias("ytd_rows")))
     known = distinct_accounts(customers, rules).select("plan_to_nbr").distinct()
-    return per_id.join(sized_broadcast(known, rules.broadcast_row_limit), "plan_to_nbr", "left_anti")
+    return per_id.join(known, "plan_to_nbr", "left_anti")
 
 
 def yoy_presence_summary(yoy: DataFrame) -> DataFrame:
@@ -175,7 +174,7 @@ def lost_pos_sales(pos: DataFrame, customers: DataFrame, run_date: datetime.date
               .agg(F.bool_or(eligible).alias("_eligible"), F.bool_or(eligible & active).alias("_active")))
     rows = trailing_window(pos, run_date, rules.current_window_days).select(
         "sold_to_nbr", "retlr_nm", "sale_val", "sale_qty")
-    joined = rows.join(sized_broadcast(stores, rules.broadcast_row_limit), "sold_to_nbr", "left")
+    joined = rows.join(stores, "sold_to_nbr", "left")
     account_level = F.col("retlr_nm").isNull() | F.col("retlr_nm").isin(*rules.account_level_retailers)
     reason = (F.when(F.col("_eligible").isNull(), F.lit("no_store"))
               .when(~F.col("_eligible"), F.lit("ineligible_store"))
@@ -189,7 +188,7 @@ def lost_pos_sales(pos: DataFrame, customers: DataFrame, run_date: datetime.date
 def missing_week_end(yoy: DataFrame, calendar: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Year-over-year (year, week) labels with no calendar week, and how many rows carry them."""
     weeks = yoy.groupBy("fisc_yr", "fisc_wk").agg(F.count(F.lit(1)).alias("rows"))
-    labels = sized_broadcast(calendar.select(F.col("fisc_yr_wk").alias("_label")), rules.broadcast_row_limit)
+    labels = calendar.select(F.col("fisc_yr_wk").alias("_label"))
     return weeks.join(labels, F.concat(weeks["fisc_yr"], weeks["fisc_wk"]) == labels["_label"], "left_anti")
 
 

@@ -56,8 +56,14 @@ def publish_rows(stacked: DataFrame, rules: Rules = DEFAULT_RULES,
 
 def weekly_summary(inputs: Inputs, rules: Rules = DEFAULT_RULES, at: datetime.datetime | None = None,
                    anchors: RunAnchors | None = None) -> DataFrame:
-    """All rows of the weekly summary mart, ready to publish."""
+    """All rows of the weekly summary mart, ready to publish.
+
+    Raises ValueError if any finance value of a reported unit and measure is no number, also in years
+    that the mart leaves out; ``invalid_finance_values`` lists such rows.
+    """
     anchors = anchors or compute_anchors(inputs, rules)
+    if anchors.invalid_values:
+        raise ValueError(f"sales_tracker: {anchors.invalid_values} rows hold values that are not numbers")
     stacked = stack_sections(finance_section(inputs, anchors, rules), pos_section(inputs, anchors, rules))
     return publish_rows(stacked, rules, at)
 

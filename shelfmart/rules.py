@@ -86,8 +86,6 @@ class Rules:
     keep_account_level_retailers: bool = False
     match_gtin_type: bool = False
     null_safe_hash: bool = False
-    # A dimension is broadcast only when its row count is at most this.
-    broadcast_row_limit: int = 2_000_000
 
     def with_options(self, **changes) -> "Rules":
         """Return a copy with some fields changed."""

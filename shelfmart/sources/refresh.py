@@ -27,7 +27,7 @@ def new_version_path(root: str) -> str:
 
 
 def default_table_root(spark: SparkSession, table: str) -> str:
-    """Root folder for the versions of ``table`` under the session warehouse."""
+    """Root folder for the versions of ``table`` under the session warehouse, which must be shared storage on a cluster."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return f"{warehouse.rstrip('/')}/{table.replace('.', '/')}_versions"
 
@@ -53,20 +53,3 @@ def full_refresh(df: DataFrame, table: str, root: str | None = None) -> str:
     else:
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
     return path
-
-
-def materialize(df: DataFrame, name: str | None = None, reliable: bool = True) -> DataFrame:
-    """Compute ``df`` once so later steps reuse it, optionally naming it as a view.
-
-    With ``reliable`` the rows are checkpointed to the session's checkpoint
-    folder (``spark.checkpoint.dir``), which cuts the lineage and survives the
-    loss of executors; otherwise they are persisted in executor memory and disk.
-    """
-    if reliable:
-        out = df.checkpoint(eager=True)
-    else:
-        out = df.persist()
-        out.count()
-    if name:
-        out.createOrReplaceTempView(name)
-    return out

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,9 +17,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def new_run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one streaming job's checkpoint and output."""
-    return f"{checkpoint_root(spark)}/shelfmart/{job}/{uuid.uuid4().hex}"
+def job_run_folder(spark: SparkSession, job: str, source: str, run: str = "current") -> str:
+    """The folder of a job's named run over ``source``: the same on every call, so a stopped run goes on."""
+    return f"{checkpoint_root(spark)}/shelfmart/{job}/{hashlib.sha256(source.encode()).hexdigest()[:16]}/{run}"
+
+
+def read_pos_table(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files of one POS table as a stream: a single file, a folder of part files or a partitioned folder."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if system.getFileStatus(hadoop_path).isFile():
+        # A stream takes folders or patterns; this pattern matches the one file.
+        path = path[:-1] + f"[{path[-1]}]"
+    reader = spark.readStream.schema(POS_SALES_FEED)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def read_pos_feed(spark: SparkSession, folder: str, pattern: str = "*",

@@ -66,7 +66,10 @@ def pos_weekly_totals(spark: SparkSession, output: str) -> DataFrame:
 def run_pos_weekly_totals(spark: SparkSession, folder: str, pattern: str, output: str, checkpoint: str,
                           files_per_batch: int | None = None, recursive: bool = False) -> DataFrame:
     """Process every feed file available now, then return the current totals."""
-    feed = read_pos_feed(spark, folder, pattern, files_per_batch, recursive)
-    query = start_pos_weekly_totals(feed, output, checkpoint)
-    query.awaitTermination()
-    return pos_weekly_totals(spark, output)
+    return catch_up_pos_weekly_totals(read_pos_feed(spark, folder, pattern, files_per_batch, recursive), output, checkpoint)
+
+
+def catch_up_pos_weekly_totals(feed: DataFrame, output: str, checkpoint: str) -> DataFrame:
+    """Process what ``feed`` has and this checkpoint hasn't seen, then return the current totals."""
+    start_pos_weekly_totals(feed, output, checkpoint).awaitTermination()
+    return pos_weekly_totals(feed.sparkSession, output)

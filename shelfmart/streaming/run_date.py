@@ -58,7 +58,10 @@ def run_run_date(spark: SparkSession, folder: str, pattern: str, output: str, ch
                  rules: Rules = DEFAULT_RULES, files_per_batch: int | None = None,
                  recursive: bool = False) -> DataFrame:
     """Process every feed file available now, then return the current reporting date."""
-    feed = read_pos_feed(spark, folder, pattern, files_per_batch, recursive)
-    query = start_run_date(feed, output, checkpoint, rules)
-    query.awaitTermination()
-    return current_run_date(spark, output, rules)
+    return catch_up_run_date(read_pos_feed(spark, folder, pattern, files_per_batch, recursive), output, checkpoint, rules)
+
+
+def catch_up_run_date(feed: DataFrame, output: str, checkpoint: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Process what ``feed`` has and this checkpoint hasn't seen, then return the current reporting date."""
+    start_run_date(feed, output, checkpoint, rules).awaitTermination()
+    return current_run_date(feed.sparkSession, output, rules)

@@ -32,16 +32,17 @@ def test_second_refresh_changes_only_timestamps(spark, scratch):
     assert [tuple(r) for r in stamps] == [(AT2, AT2, AT2, AT2)]
 
 
-def test_failed_refresh_keeps_previous_version(spark, scratch):
+# Made-up values that are no numbers: in the reported period, in an earlier year, in a forecast row, and a Java literal.
+@pytest.mark.parametrize("year, flag, value", [(2024, "YTD", "n/a"), (2022, "YTD", "n/a"), (2024, "YTG", "n/a"), (2024, "YTD", "12d")])
+def test_failed_refresh_keeps_previous_version(spark, scratch, year, flag, value):
     good = golden_inputs(spark)
     refresh_weekly_summary(good, "ws_fail", root=f"{scratch}/ws", at=AT1)
     before = _rows(spark, "ws_fail", drop_audit=False)
-    # A made-up value that is not a number, under a reported measure, fails the run mid-way.
     bad_row = spark.createDataFrame(
-        [tracker_row("100", 2024, 2, 5, "CEREAL", "K1", "USD", "YTD", "NET SALES", "n/a", 1)],
+        [tracker_row("100", year, 2, 5, "CEREAL", "K1", "USD", flag, "NET SALES", value, 1)],
         good.sales_tracker.schema)
     bad = Inputs(**{**good.__dict__, "sales_tracker": good.sales_tracker.unionByName(bad_row)})
-    with pytest.raises(Exception):
+    with pytest.raises(ValueError, match="not numbers"):
         refresh_weekly_summary(bad, "ws_fail", root=f"{scratch}/ws", at=AT2)
     assert _rows(spark, "ws_fail", drop_audit=False) == before
     assert spark.table("ws_fail").where(F.col("upld_ts") == F.lit(AT2)).count() == 0

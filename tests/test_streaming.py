@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from shelfmart import schemas
+from shelfmart import jobs, schemas
 from shelfmart.streaming import (
     current_run_date,
     pos_weekly_totals,
@@ -87,3 +87,21 @@ def test_run_date_stream(spark, scratch):
     again = run_run_date(spark, feed, "*.parquet", out, ckpt, files_per_batch=1, recursive=True).first()
     assert tuple(again) == tuple(row)
     assert tuple(current_run_date(spark, out).first()) == tuple(row)
+
+
+def test_jobs_read_any_layout_and_go_on(spark, scratch):
+    rows = _feed(spark, [r for b in BATCHES for r in b], T0)
+    expected = _batch_totals(rows)
+    rows.repartition(3).write.parquet(f"{scratch}/parts/pos_sales.parquet")
+    rows.write.partitionBy("src_nm").parquet(f"{scratch}/partitioned/pos_sales.parquet")
+    rows.coalesce(1).write.parquet(f"{scratch}/one")
+    os.mkdir(f"{scratch}/single")
+    part = next(f for f in os.listdir(f"{scratch}/one") if f.endswith(".parquet"))
+    for name in ("pos_sales.parquet", "pos_sales_old.parquet"):  # the second is a neighbour to be ignored
+        os.link(f"{scratch}/one/{part}", f"{scratch}/single/{name}")
+    for layout in ("parts", "partitioned", "single"):
+        assert _sorted(jobs.pos_weekly_totals_stream(spark, f"{scratch}/{layout}").collect()) == expected, layout
+        assert jobs.run_date_stream(spark, f"{scratch}/{layout}").first().run_date == datetime.date(2024, 5, 26)
+    rows.limit(2).write.mode("append").parquet(f"{scratch}/parts/pos_sales.parquet")
+    again = jobs.pos_weekly_totals_stream(spark, f"{scratch}/parts")
+    assert again.groupBy().sum("row_count").first()[0] == rows.count() + 2
