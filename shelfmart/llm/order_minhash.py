@@ -36,7 +36,7 @@ SIMILARITY = 0.8
 KEYS = 14
 MINIMA = 3
 #: Members that follow in a bucket's order and are compared, by round.
-NEIGHBOURS = (5, 12)
+NEIGHBOURS = (3, 10)
 CELL_ROWS = 2000
 
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -64,8 +64,8 @@ def shingles(words: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndar
     return hashes, occurrence, text
 
 
-def labelled_shingles(words: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles as min-hashing takes them: told apart by occurrence. Also the number in each text.
+def labelled_shingles(words: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shingles as min-hashing takes them: told apart by occurrence. Also their number, and that of distinct ones, in each text.
 
     Occurrence n (from 0) counts with weight 2^-n, by bits of its hash, so that a line repeated a
     thousand times doesn't crowd out the rest of a text.
@@ -73,7 +73,8 @@ def labelled_shingles(words: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray
     hashes, occurrence, text = shingles(words, begins)
     hashes = np.where(occurrence > 0, mix(hashes + occurrence), hashes)
     taken = hashes & ((np.uint64(1) << np.minimum(occurrence, np.uint64(60))) - np.uint64(1)) == 0
-    return hashes[taken], np.bincount(text[taken], minlength=len(begins) - 1)
+    number = lambda of: np.bincount(text[of], minlength=len(begins) - 1)
+    return hashes[taken], number(taken), number(occurrence == 0)
 
 
 def order_minhashes(labelled: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -102,7 +103,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch.column("text")):
             starts, ends, begins = word_spans(part.data, part.offsets)
             words = word_hashes(part.data, starts, ends)
-            labelled, counts = labelled_shingles(words, begins)
+            labelled, counts, distinct = labelled_shingles(words, begins)
             keys = order_minhashes(labelled, counts[counts > 0]) if len(labelled) else np.empty(0, np.uint64)
             same = prefix_hash(words)
             whole = [span_hash(same, begins[:-1], begins[1:]), span_hash(prefix_hash(mix(words)), begins[:-1], begins[1:])]
@@ -111,6 +112,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "doc_id": batch.column("doc_id").slice(part.first, len(lists)),
                 "words_a": whole[0].view(np.int64),
                 "words_b": whole[1].view(np.int64),
+                "size": distinct.astype(np.int64),
                 "keys": pa.ListArray.from_arrays(np.append(0, np.cumsum(lists)).astype(np.int32), keys.ravel().view(np.int64)),
             })
 
@@ -171,10 +173,10 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def shared_buckets(buckets: DataFrame) -> DataFrame:
-    """The rows (doc_id, bucket) whose bucket has other rows, dealt into cells of bounded size."""
+    """The rows (doc_id, size, bucket) whose bucket has other rows, dealt into cells of bounded size."""
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     part = F.pmod(F.xxhash64("doc_id", "bucket"), F.ceil(F.col("n") / CELL_ROWS))
-    return buckets.join(sizes, "bucket").select("doc_id", F.xxhash64("bucket", part).alias("cell"))
+    return buckets.join(sizes, "bucket").select("doc_id", "size", F.xxhash64("bucket", part).alias("cell"))
 
 
 def mixed_cells(cells: DataFrame) -> DataFrame:
@@ -185,10 +187,15 @@ def mixed_cells(cells: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(cells: DataFrame, neighbours: int) -> DataFrame:
-    """Distinct pairs (a < b) of near members of a cell, from rows (doc_id, class_id, cell), that differ in class."""
+    """Distinct pairs (a < b) of near members of a cell, that differ in class.
+
+    ``cells`` has doc_id, class_id, size and cell. Texts whose numbers of shingles lie too far apart
+    can't reach the similarity, so they make no pair.
+    """
     order = Window.partitionBy("cell").orderBy(F.xxhash64("cell", "doc_id", F.lit(neighbours)), "doc_id").rowsBetween(1, neighbours)
-    following = cells.select("doc_id", "class_id", F.collect_list(F.struct("doc_id", "class_id")).over(order).alias("others"))
-    other = F.expr("transform(filter(others, o -> o.class_id != class_id), o -> o.doc_id)")
+    following = cells.select("doc_id", "class_id", "size", F.collect_list(F.struct("doc_id", "class_id", "size")).over(order).alias("others"))
+    other = F.expr(f"""transform(filter(others, o ->
+        o.class_id != class_id and least(o.size, size) >= {SIMILARITY}D * greatest(o.size, size)), o -> o.doc_id)""")
     pairs = following.select("doc_id", F.explode(other).alias("other"))
     return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
 
@@ -204,11 +211,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text")
     kind = dict(rows.dtypes)["doc_id"]
     sketches = saved(rows.where("doc_id is not null").mapInArrow(
-        _sketch, f"doc_id {kind}, words_a long, words_b long, keys array<long>"), "sketches")
+        _sketch, f"doc_id {kind}, words_a long, words_b long, size long, keys array<long>"), "sketches")
     first = sketches.groupBy("words_a", "words_b").agg(F.min("doc_id").alias("text_id"))
     texts = saved(sketches.join(first, ["words_a", "words_b"]).select(
-        "doc_id", "text_id", F.when(F.col("doc_id") == F.col("text_id"), F.col("keys")).alias("keys")), "texts")
-    cells = saved(shared_buckets(texts.select("doc_id", F.explode("keys").alias("bucket"))), "cells")
+        "doc_id", "text_id", "size", F.when(F.col("doc_id") == F.col("text_id"), F.col("keys")).alias("keys")), "texts")
+    cells = saved(shared_buckets(texts.select("doc_id", "size", F.explode("keys").alias("bucket"))), "cells")
     # The texts to compare grow with the corpus, so they are never broadcast.
     words = saved(rows.join(cells.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi").mapInArrow(
         _word_arrays, f"doc_id {kind}, words binary"), "words")
