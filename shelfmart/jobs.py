@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfmart import functions as fn
 from shelfmart import operators as ops
+from shelfmart.plans import account_reports as reports
 from shelfmart.plans import anchors as anc
 from shelfmart.plans import checks
 from shelfmart.plans import finance as fin
@@ -316,6 +317,29 @@ def weekly_summary_null_safe_hash(spark: SparkSession, folder: str, rules: Rules
     return mart.weekly_summary(read_inputs(spark, folder), rules.with_options(null_safe_hash=True))
 
 
+# Account reports -----------------------------------------------------------------
+
+def yoy_sales_change(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """POS sales per account, category and week, and their change against last year."""
+    inputs = read_inputs(spark, folder)
+    return reports.yoy_sales_change(inputs.pos_sales, inputs.customers, inputs.products, inputs.fiscal_calendar,
+                                    anc.compute_run_date(inputs.pos_sales, rules), rules)
+
+
+def price_volume_change(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The yearly change in POS sales per account and category, by price, volume and range."""
+    inputs = read_inputs(spark, folder)
+    return reports.price_volume_change(inputs.pos_sales, inputs.customers, inputs.products, inputs.fiscal_calendar,
+                                       anc.compute_run_date(inputs.pos_sales, rules), rules)
+
+
+def distribution_change(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Stores gained and lost per account and product against last year."""
+    inputs = read_inputs(spark, folder)
+    return reports.distribution_change(inputs.pos_sales, inputs.customers, inputs.fiscal_calendar,
+                                       anc.compute_run_date(inputs.pos_sales, rules), rules)
+
+
 # Data checks ---------------------------------------------------------------------
 
 def invalid_finance_values(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
