@@ -22,6 +22,8 @@ FILTERS = 8
 #: Labelled texts of each class that the network learns from, chosen by a hash of doc_id.
 TRAINING_TEXTS = 1000
 STEPS = 200
+#: Bytes of text whose chunks are counted at a time in training, which bounds its working memory.
+TRAINING_SLICE = 250_000
 KINDS = np.full(256, 9)
 for _kind, _bytes in enumerate((b" \t\r\v\f", b"\n", bytes(range(97, 123)), bytes(range(65, 91)), b"0123456789", b".,;:'\"()-", b"!?", b"|", b"#*$%&<>")):
     KINDS[list(_bytes)] = _kind
@@ -89,17 +91,20 @@ def train(texts: list[str], good: np.ndarray) -> Network:
     expand = lambda p: (p[0][:, None, None] + p[1][None, :, None] + p[2][None, None, :]).reshape(SIZE ** 3, FILTERS)
     if len(set(good.tolist())) < 2:
         return Network(expand(parts), bias, weights * 0, 0.0)
-    histograms, counts = [], []
-    for part in slices(pa.array(texts, pa.large_string())):
-        starts, number = _chunks(part.offsets)
-        half = np.zeros((len(starts), SIZE ** 3), np.float32)
-        sizes = np.diff(np.append(starts, len(part.data)))
-        np.add.at(half, (np.repeat(np.arange(len(starts)), sizes), _patterns(part.data, part.offsets)), 1)
-        histograms.append(_pair_up(half, sizes, number).astype(np.float32))
-        counts.append(number)
-    chunks, counts = np.concatenate(histograms), np.concatenate(counts)
-    used = np.flatnonzero(chunks.any(axis=0))
-    chunks, some = np.ascontiguousarray(chunks[:, used]), counts > 0
+    pieces = [(part.offsets, _patterns(part.data, part.offsets).astype(np.int16))
+              for part in slices(pa.array(texts, pa.large_string()), TRAINING_SLICE)]
+    seen = sum(np.bincount(patterns, minlength=SIZE ** 3) for _, patterns in pieces) > 0
+    used, column = np.flatnonzero(seen), np.cumsum(seen) - 1
+    counts = np.concatenate([_chunks(offsets)[1] for offsets, _ in pieces])
+    chunks, filled = np.empty((counts.sum(), len(used)), np.float32), 0
+    for offsets, patterns in pieces:
+        starts, number = _chunks(offsets)
+        half = np.zeros((len(starts), len(used)), np.float32)
+        sizes = np.diff(np.append(starts, len(patterns)))
+        np.add.at(half, (np.repeat(np.arange(len(starts)), sizes), column[patterns]), 1)
+        chunks[filled:filled + len(starts)] = _pair_up(half, sizes, number)
+        filled += len(starts)
+    some = counts > 0
     begins, text = (np.cumsum(counts) - counts)[some], np.repeat(np.arange(some.sum()), counts[some])
     target = good[some].astype(float)
     share = np.where(target == 1, 0.5 / max(target.sum(), 1), 0.5 / max((1 - target).sum(), 1))
