@@ -1,22 +1,33 @@
 """Typed scans of the mart's five inputs.
 
-A source is either a catalog table name or a Parquet path. The stored schema is
-checked against the declared one before reading, so a missing column or a
-changed type fails fast instead of reading as nulls; the read itself uses the
+A source is either a catalog table name or a Parquet path. The stored schema of
+every file is checked against the declared one before reading, so a missing column
+or a changed type fails fast instead of reading as nulls; the read itself uses the
 declared schema and returns only the columns the mart uses, which lets Spark
 prune every other column at the scan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfmart import schemas
 
 
+#: Most footers that one task reads, and most faulty files that an error names.
+FILES_PER_TASK = 200
+NAMED_FILES = 5
+
+
 class SchemaMismatch(ValueError):
     """A source lacks a declared column or stores it with another type."""
 
@@ -40,11 +51,49 @@ def check_schema(stored: T.StructType, declared: T.StructType, name: str) -> Non
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+def _stored_schema(uri: str) -> T.StructType:
+    """Schema in the footer of one Parquet file, named as Spark names its input files."""
+    parts = urlsplit(uri)
+    if parts.scheme in ("", "file"):
+        store, path = fs.LocalFileSystem(), unquote(parts.path)
+    else:
+        store, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return from_arrow_schema(pq.read_schema(path, filesystem=store))
+
+
+def check_files(spark: SparkSession, files: list[str], declared: T.StructType, name: str) -> None:
+    """Raise SchemaMismatch unless each Parquet file stores every declared column with its type.
+
+    Tasks read the footers; only a few faults return. Columns that a partitioned table keeps in its
+    folder names (``column=value``) need not be in the files.
+    """
+    def faults(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for uri in batch.column("file").to_pylist():
+                in_path = {part.split("=")[0] for part in uri.split("/")[:-1] if "=" in part}
+                expected = T.StructType([f for f in declared.fields if f.name not in in_path])
+                try:
+                    check_schema(_stored_schema(uri), expected, uri)
+                except SchemaMismatch as fault:
+                    found.append(str(fault))
+            yield pa.record_batch({"fault": pa.array(found, pa.string())})
+
+    rows = spark.createDataFrame([(file,) for file in files], "file string")
+    found = rows.repartition(-(-len(files) // FILES_PER_TASK)).mapInArrow(faults, "fault string").limit(NAMED_FILES).collect()
+    if found:
+        raise SchemaMismatch(f"{name}: " + "; ".join(sorted(row.fault for row in found)))
+
+
 def scan_table(spark: SparkSession, src: str, declared: T.StructType, name: str) -> DataFrame:
     """Read ``src`` (table name or Parquet path) with a declared schema."""
     if _is_path(src):
-        # Reading the footer schema is a metadata-only operation.
-        check_schema(spark.read.parquet(src).schema, declared, name)
+        # Spark takes the schema from one footer; the other files' footers are read in tasks.
+        stored = spark.read.parquet(src)
+        check_schema(stored.schema, declared, name)
+        files = stored.inputFiles()
+        if len(files) > 1:
+            check_files(spark, files, declared, name)
         return spark.read.schema(declared).parquet(src)
     table = spark.table(src)
     check_schema(table.schema, declared, name)

@@ -7,10 +7,12 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmart import jobs
 from shelfmart.plans import compute_anchors, weekly_summary
 from shelfmart.sources import SchemaMismatch, read_inputs, scan_pos_sales
+from tests.builders import golden_inputs
 from tests.conftest import data_root
 
 
@@ -84,3 +86,23 @@ def test_year_over_year_scans_and_shuffles_pos_once(spark):
 def test_finance_totals_scan_the_tracker_once(spark):
     df = jobs.finance_timeframes(spark, f"{data_root()}/sf0.001")
     assert plan_text(df).count("sales_tracker.parquet]") == 1
+
+
+@pytest.mark.parametrize("change, fault", [
+    (lambda rows: rows.drop("gtin"), "missing column gtin"),
+    (lambda rows: rows.withColumn("sale_qty", F.col("sale_qty").cast("string")), "column sale_qty is string"),
+])
+def test_one_faulty_file_among_many_fails_the_scan(spark, scratch, change, fault):
+    good = golden_inputs(spark).pos_sales
+    path = f"{scratch}/pos sales.parquet"
+    good.repartition(3).write.parquet(path)
+    assert scan_pos_sales(spark, path).count() == good.count()
+    change(good.coalesce(1)).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match=fault):
+        scan_pos_sales(spark, path)
+
+
+def test_partition_columns_need_not_be_in_the_files(spark, scratch):
+    good = golden_inputs(spark).pos_sales
+    good.write.partitionBy("src_nm").parquet(f"{scratch}/pos.parquet")
+    assert scan_pos_sales(spark, f"{scratch}/pos.parquet").count() == good.count()
