@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmart.llm.storage import saved
@@ -79,30 +79,30 @@ def grow_tree(runs: DataFrame) -> Tree:
     """Build the tree from counted runs (key, n) of ``DEPTH`` + 1 bytes."""
     total = runs.agg(F.sum("n")).first()[0] or 0
     low = lambda key, size: key.bitwiseAND(F.lit((1 << 8 * size) - 1))
-    longer, rows = runs.select("key", "n"), {}
-    kept = None
+    context = lambda t: t.withColumn("context", F.shiftright("key", 8))
+    same_context = Window.partitionBy("context")  # 256 rows at most, one for each next byte
+    longer, found = runs.select("key", "n"), []
     for depth in range(DEPTH, 0, -1):
         shorter = saved(longer.groupBy(low(F.col("key"), depth).alias("key")).agg(F.sum("n").alias("n")), "contexts")
-        context = lambda t: t.withColumn("context", F.shiftright("key", 8))
-        sums = lambda t, name: context(t).groupBy("context").agg(F.sum("n").alias(name))
-        both = (context(longer).withColumn("short", low(F.col("key"), depth)).join(
-            context(shorter).join(sums(shorter, "short_all"), "context").select(F.col("key").alias("short"), F.col("n").alias("short_n"), "short_all"), "short"))
-        each = both.groupBy("context").agg(
-            F.sum("n").alias("all"), F.sum(F.col("n") * F.log2(F.col("n") * F.col("short_all") / F.col("short_n"))).alias("bits"))
-        useful = each.where(F.col("bits") - F.col("all") * F.log2("all") >= LEAST_GAIN * total).select("context")
-        found = context(longer).join(useful, "context").select(F.lit(depth).alias("depth"), "key", "n")
-        kept = found if kept is None else kept.union(found)
+        short = context(shorter).select(
+            F.col("key").alias("short"), F.col("n").alias("short_n"), F.sum("n").over(same_context).alias("short_all"))
+        both = context(longer).withColumn("short", low(F.col("key"), depth)).join(short, "short")
+        each = both.withColumn("all", F.sum("n").over(same_context)).withColumn(
+            "bits", F.sum(F.col("n") * F.log2(F.col("n") * F.col("short_all") / F.col("short_n"))).over(same_context))
+        useful = each.where(F.col("bits") - F.col("all") * F.log2("all") >= LEAST_GAIN * total)
+        found.append((depth, useful.select("key", "n").toPandas()))
         longer = shorter
-    table = kept.union(longer.select(F.lit(0), "key", "n")).toPandas()
-    for depth, key, n in zip(table["depth"], table["key"], table["n"]):
-        rows.setdefault((depth, key >> 8), np.zeros(256))[key & 255] = n
-    rows.setdefault((0, 0), np.zeros(256))
+    rows = {}
+    for depth, table in [*found, (0, longer.toPandas())]:
+        for key, n in zip(table["key"], table["n"]):
+            rows.setdefault((depth, key >> 8), np.zeros(256, np.float32))[key & 255] = n
+    rows.setdefault((0, 0), np.zeros(256, np.float32))
     for depth, context in list(rows):  # every beginning of a context is a state, so that it can be reached
         while depth:
             depth, context = depth - 1, context >> 8
             rows.setdefault((depth, context), None)
     order = {state: i for i, state in enumerate(sorted(rows))}
-    chance, following = np.empty((len(order), 256)), np.zeros((len(order), 256), np.int32)
+    chance, following = np.empty((len(order), 256), np.float32), np.zeros((len(order), 256), np.int32)
     for (depth, context), i in order.items():
         counts, size = rows[depth, context], depth
         if not depth:
@@ -115,7 +115,7 @@ def grow_tree(runs: DataFrame) -> Tree:
             for byte in range(256):
                 if (depth + 1, context << 8 | byte) in order:
                     following[i, byte] = order[depth + 1, context << 8 | byte]
-    chance = np.log10(chance).astype(np.float32)
+    np.log10(chance, out=chance)
     chance[:, START] = 0
     return Tree(chance, following)
 
