@@ -142,7 +142,9 @@ def classify_toxicity(docs: DataFrame, labels: DataFrame, training: Column, thre
     calibrating = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5)) == 0
     trees = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=7).fit(marked.where(~calibrating).select("features", "label"))
     raw = lambda table: trees.transform(table).withColumn("raw", vector_to_array("probability")[1])
-    curve = IsotonicRegression(featuresCol="raw").fit(raw(marked.where(calibrating)).select("raw", "label"))
+    # Many texts share a raw score: one row for each, with their number as its weight, gives the same curve.
+    levels = raw(marked.where(calibrating)).groupBy("raw").agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("weight"))
+    curve = IsotonicRegression(featuresCol="raw", weightCol="weight").fit(levels)
     score = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("prediction")))
     return curve.transform(raw(vectors).select("doc_id", "held_out", "raw")).select(
         "doc_id", "held_out", score.alias("score"), (score >= threshold).cast("int").alias("predicted"))
