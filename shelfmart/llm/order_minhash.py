@@ -7,11 +7,12 @@ or more. Linked texts, and texts linked through others, form one class.
 2. Each text gets ``KEYS`` order min-hashes: under one random order of all shingles, its ``MINIMA``
    smallest shingles in the order in which the text has them. Repeated shingles carry the number of
    their occurrence. Texts that agree on one order min-hash share a bucket.
-3. A bucket's members are put in a random order, and each is compared with the next few. Small
-   buckets are thus compared in full. In large ones each text meets others in every bucket that it
-   shares, in another order each time, so the pairs grow with the members and the links of a large
-   group still hold together. Very large buckets are first dealt into cells. A second round, in new
-   orders, compares texts that the first has left in different classes, where a bucket has links.
+3. A bucket's members are put in a random order, and each is compared with the next few. This covers
+   small buckets in full and ties the near copies in large ones to each other. From then on only
+   texts of different classes are compared. Where few members lie outside a bucket's largest class,
+   these meet all others. The texts of the remaining buckets are dealt again by their rarest
+   shingles: similar texts must share one of these, while a common template's shingles come last.
+   So every similar pair that shares a bucket is compared, or its texts are in one class already.
 4. Each pair is aligned: shingles found in both texts, within a band around the diagonal, form the
    longest chain that keeps the order of both.
 5. Connected components of the links give the classes.
@@ -35,9 +36,14 @@ SHINGLE = 5
 SIMILARITY = 0.8
 KEYS = 14
 MINIMA = 3
-#: Members that follow in a bucket's order and are compared, by round.
-NEIGHBOURS = (3, 10)
+#: Members that follow in a bucket's order and are compared at first.
+NEIGHBOURS = 3
+#: The first comparison deals very large buckets into cells of about this size.
 CELL_ROWS = 2000
+#: So many members outside the largest class meet all others of their bucket.
+OUTSIDE = 10
+#: Shingles are counted in 2^18 bins of their hashes: any fixed order of shingles finds every pair, a good one finds few others.
+BIN_BITS = 18
 
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 _ORDERS = mix(np.arange(101, 101 + KEYS, dtype=np.uint64)) | np.uint64(1)
@@ -172,32 +178,96 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"), "similarity": pa.array(scores, pa.float64())})
 
 
+def _shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Each batch of texts (with ``words``), their distinct shingles and the row of each shingle."""
+    for batch in batches:
+        raw = batch.column("words").to_pylist()
+        words = mix(np.frombuffer(b"".join(raw), np.uint32).astype(np.uint64))
+        hashes, occurrence, text = shingles(words, np.append(0, np.cumsum([len(r) // 4 for r in raw], dtype=np.int64)))
+        yield batch, hashes[occurrence == 0], text[occurrence == 0]
+
+
+def _bins(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - BIN_BITS)).astype(np.int64)
+
+
+def _count_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << BIN_BITS, np.int64)
+    for _, hashes, _ in _shingle_batches(batches):
+        counts += np.bincount(_bins(hashes), minlength=len(counts))
+    used = np.flatnonzero(counts)
+    yield pa.record_batch({"bin": used, "n": counts[used]})
+
+
+def rare_shingles(texts: DataFrame) -> DataFrame:
+    """Deal texts (doc_id, class_id, words) by their rarest shingles: doc_id, class_id, size, most and part.
+
+    With all shingles in one order, two texts' first common shingle leaves each of them too few
+    others for the similarity unless it stands near the front. ``most`` is the largest size of
+    another text that can still reach it, when the row's shingle is the first common one.
+    """
+    counts = np.zeros(1 << BIN_BITS, np.int64)
+    found = texts.mapInArrow(_count_bins, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
+    counts[found["bin"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, hashes, text in _shingle_batches(batches):
+            order = np.lexsort((hashes, shared.value[_bins(hashes)], text))
+            sizes = np.bincount(text, minlength=batch.num_rows)
+            size = sizes[text]
+            place = np.arange(len(text)) - (np.cumsum(sizes) - sizes)[text]
+            most = np.floor((size - place) * (1 + SIMILARITY) / SIMILARITY - size + 1e-6).astype(np.int64)
+            near = most >= SIMILARITY * size - 1e-6
+            rows = pa.array(text[near])
+            yield pa.record_batch({
+                "doc_id": batch.column("doc_id").take(rows), "class_id": batch.column("class_id").take(rows),
+                "size": size[near], "most": most[near], "part": hashes[order][near].view(np.int64)})
+
+    kind = dict(texts.dtypes)["doc_id"]
+    return texts.mapInArrow(deal, f"doc_id {kind}, class_id {kind}, size long, most long, part long")
+
+
 def shared_buckets(buckets: DataFrame) -> DataFrame:
-    """The rows (doc_id, size, bucket) whose bucket has other rows, dealt into cells of bounded size."""
+    """The rows (doc_id, size, bucket) whose bucket has other rows, with a ``cell`` of bounded size."""
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     part = F.pmod(F.xxhash64("doc_id", "bucket"), F.ceil(F.col("n") / CELL_ROWS))
-    return buckets.join(sizes, "bucket").select("doc_id", "size", F.xxhash64("bucket", part).alias("cell"))
+    return buckets.join(sizes, "bucket").select("doc_id", "size", "bucket", F.xxhash64("bucket", part).alias("cell"))
 
 
-def mixed_cells(cells: DataFrame) -> DataFrame:
-    """The rows (doc_id, class_id, cell) of cells that hold linked texts and others: texts there may still belong together."""
-    members = cells.groupBy("cell", "class_id").agg(F.count("*").alias("n"))
-    mixed = members.groupBy("cell").agg(F.count("*").alias("classes"), F.max("n").alias("most")).where("classes > 1 and most > 1")
-    return cells.join(mixed.select("cell"), "cell", "left_semi")
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
 
 
-def candidate_pairs(cells: DataFrame, neighbours: int) -> DataFrame:
-    """Distinct pairs (a < b) of near members of a cell, that differ in class.
+def neighbour_pairs(cells: DataFrame) -> DataFrame:
+    """Distinct pairs (a < b) of near members of a cell, from rows (doc_id, size, cell).
 
-    ``cells`` has doc_id, class_id, size and cell. Texts whose numbers of shingles lie too far apart
-    can't reach the similarity, so they make no pair.
+    Texts whose numbers of shingles lie too far apart can't reach the similarity, so they make no pair.
     """
-    order = Window.partitionBy("cell").orderBy(F.xxhash64("cell", "doc_id", F.lit(neighbours)), "doc_id").rowsBetween(1, neighbours)
-    following = cells.select("doc_id", "class_id", "size", F.collect_list(F.struct("doc_id", "class_id", "size")).over(order).alias("others"))
+    order = Window.partitionBy("cell").orderBy(F.xxhash64("cell", "doc_id"), "doc_id").rowsBetween(1, NEIGHBOURS)
+    following = cells.select("doc_id", "size", F.collect_list(F.struct("doc_id", "size")).over(order).alias("others"))
     other = F.expr(f"""transform(filter(others, o ->
-        o.class_id != class_id and least(o.size, size) >= {SIMILARITY}D * greatest(o.size, size)), o -> o.doc_id)""")
-    pairs = following.select("doc_id", F.explode(other).alias("other"))
-    return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+        least(o.size, size) >= {SIMILARITY}D * greatest(o.size, size)), o -> o.doc_id)""")
+    return _ordered(following.select("doc_id", F.explode(other).alias("other")))
+
+
+def class_spread(members: DataFrame) -> DataFrame:
+    """Of each part with several classes: its largest class (``main``), its members and those ``outside`` that class."""
+    classes = members.groupBy("part", "class_id").agg(F.count("*").alias("n"))
+    return classes.groupBy("part").agg(
+        F.max(F.struct("n", "class_id")).alias("top"), F.sum("n").alias("members"), F.count("*").alias("classes")).where("classes > 1").select(
+        "part", F.col("top.class_id").alias("main"), "members", (F.col("members") - F.col("top.n")).alias("outside"))
+
+
+def class_pairs(members: DataFrame, spread: DataFrame) -> DataFrame:
+    """Distinct pairs (a < b) of all members of a part that differ in class and can be similar by size.
+
+    ``members`` has doc_id, class_id, size, most (the largest size of a partner) and part. One text
+    of each pair lies outside the largest class, so a large class isn't paired with itself.
+    """
+    aside = members.join(spread.select("part", "main"), "part").where("class_id != main").drop("main")
+    others = members.select("part", *(F.col(c).alias(f"other_{c}") for c in ("class_id", "size", "most")), F.col("doc_id").alias("other"))
+    return _ordered(aside.join(others, "part").where("class_id != other_class_id and size <= other_most and other_size <= most"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -220,18 +290,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     words = saved(rows.join(cells.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi").mapInArrow(
         _word_arrays, f"doc_id {kind}, words binary"), "words")
 
-    classes = None
-    for neighbours in NEIGHBOURS:
-        if classes is None:
-            known = cells.withColumn("class_id", F.col("doc_id"))
-        else:
-            known = mixed_cells(cells.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id")))
-        pairs = saved(candidate_pairs(known, neighbours), "pairs")
+    def links(pairs: DataFrame) -> DataFrame:
         both = (pairs.join(words.withColumnRenamed("doc_id", "a"), "a")
                 .join(words.select(F.col("doc_id").alias("b"), F.col("words").alias("other_words")), "b"))
-        found = both.mapInArrow(_align, f"a {kind}, b {kind}, similarity double").where(F.col("similarity") >= SIMILARITY).select("a", "b")
-        links = found if classes is None else found.union(classes.select("doc_id", "class_id"))
-        classes = connected_components(links)
+        return both.mapInArrow(_align, f"a {kind}, b {kind}, similarity double").where(F.col("similarity") >= SIMILARITY).select("a", "b")
+
+    near = saved(neighbour_pairs(cells), "pairs")
+    classes = connected_components(links(near))
+    members = saved(cells.join(classes, "doc_id", "left").select(
+        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "size",
+        F.floor(F.col("size") / SIMILARITY + 1e-6).alias("most"), F.col("bucket").alias("part")), "members")
+    spread = saved(class_spread(members).where(F.col("members") > NEIGHBOURS + 1), "spread")
+    few = class_pairs(members, spread.where(F.col("outside") <= OUTSIDE))
+    open_texts = members.join(spread.where(F.col("outside") > OUTSIDE).select("part"), "part", "left_semi").select("doc_id", "class_id").distinct()
+    dealt = saved(rare_shingles(saved(words.join(open_texts, "doc_id"), "open")), "rare")
+    pairs = saved(few.union(class_pairs(dealt, class_spread(dealt))).distinct().join(near, ["a", "b"], "left_anti"), "pairs")
+    classes = connected_components(links(pairs).union(classes.select("doc_id", "class_id")))
 
     classes = classes.withColumnRenamed("doc_id", "text_id")
     found = texts.select("doc_id", "text_id").join(classes, "text_id", "left").select(
