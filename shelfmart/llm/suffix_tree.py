@@ -5,14 +5,15 @@ are the preceding bytes, up to ``DEPTH``. A longer context stays only if what fo
 enough from what follows its shorter suffix. The next byte's distribution is smoothed by that of the
 suffix. In scoring, each byte is predicted from the longest context in the tree.
 
-Counting happens in tasks, on whole texts; the sums are shuffled by key. A context must save a fixed
-share of all predicted bytes' bits, so at most ``DEPTH * 8 / LEAST_GAIN`` can stay, for any corpus.
+A context is judged by its own counts alone, so the tree grows with the corpus and a small language
+keeps its contexts beside a large one. No machine holds the tree: texts are stored in blocks, each
+block lists its distinct words and runs of bytes, and a join gives it their probabilities.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,25 +21,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmart.llm.storage import saved
-from shelfmart.llm.words import LOWER, slices, word_hashes, word_spans
+from shelfmart.llm.words import LOWER, Slice, slices, word_hashes, word_spans
 
 DEPTH = 6
-#: Bits per byte of the corpus that a context must save.
-LEAST_GAIN = 1e-5
+#: Bits that a context must save for each different byte seen after it.
+LEAST_BITS = 4.0
 #: Weight of the suffix's distribution, in bytes seen.
 SMOOTHING = 4.0
-#: Words with at least this share of all tokens, so 200,000 at most, are looked up in the tasks.
-FREQUENT = 1 / 200_000
 #: White space of these values can't be left in a text once words are cut.
 START, END, SPACE = 9, 10, 32
-ROWS = 4096
-
-
-class Tree(NamedTuple):
-    """By state and byte: log10 probability and next state. State 0 is the empty context."""
-
-    chance: np.ndarray
-    following: np.ndarray
+BLOCK_BYTES = 16_000_000
 
 
 def symbols(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,80 +52,115 @@ def symbols(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.
     return out, first
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (is_word, key, n): how often words, and runs of ``DEPTH`` + 1 bytes, occur."""
+def _read(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes of a slice's texts and runs of ``DEPTH`` + 1 bytes, one for each predicted byte; each with where the texts' begin."""
+    starts, ends, begins = word_spans(part.data, part.offsets)
+    out, first = symbols(part.data, part.offsets, starts, ends, begins)
+    runs = np.zeros(len(out) - DEPTH, np.int64)
+    for k in range(DEPTH + 1):
+        runs = (runs << 8) | out[k:len(out) - DEPTH + k]
+    return word_hashes(part.data, starts, ends).view(np.int64), begins, runs[out[DEPTH:] != START], first - DEPTH * np.arange(len(first))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number successive rows by blocks of about ``BLOCK_BYTES`` of text."""
+    size, block = BLOCK_BYTES, 0
     for batch in batches:
         for part in slices(batch.column("text")):
-            starts, ends, begins = word_spans(part.data, part.offsets)
-            out, first = symbols(part.data, part.offsets, starts, ends, begins)
-            runs = np.zeros(len(out) - DEPTH, np.int64)
-            for k in range(DEPTH + 1):
-                runs = (runs << 8) | out[k:len(out) - DEPTH + k]
-            runs = runs[out[DEPTH:] != START]
-            for is_word, keys in ((True, word_hashes(part.data, starts, ends).view(np.int64)), (False, runs)):
-                keys, n = np.unique(keys, return_counts=True)
-                yield pa.record_batch({"is_word": np.full(len(keys), is_word), "key": keys, "n": n.astype(np.int64)})
-
-
-def grow_tree(runs: DataFrame) -> Tree:
-    """Build the tree from counted runs (key, n) of ``DEPTH`` + 1 bytes."""
-    total = runs.agg(F.sum("n")).first()[0] or 0
-    low = lambda key, size: key.bitwiseAND(F.lit((1 << 8 * size) - 1))
-    context = lambda t: t.withColumn("context", F.shiftright("key", 8))
-    same_context = Window.partitionBy("context")  # 256 rows at most, one for each next byte
-    longer, found = runs.select("key", "n"), []
+            if size >= BLOCK_BYTES:
+                size, block = 0, int.from_bytes(os.urandom(8), "little", signed=True)
+            size += len(part.data)
+            rows = batch.slice(part.first, len(part.offsets) - 1)
+            yield pa.record_batch([*rows.columns, pa.array(np.full(rows.num_rows, block))], [*rows.schema.names, "block"])
+
+
+def _summed(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and their counts' sums, from several sorted lists."""
+    keys, n = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[first], np.add.reduceat(n[order], first) if len(first) else n
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (block, is_word, key, n): the words and runs of each block, and how often its training texts have them."""
+    def rows() -> Iterator[pa.RecordBatch]:
+        for is_word in (True, False):
+            if found[is_word]:
+                keys, n = _summed(found[is_word])
+                yield pa.record_batch({"block": np.full(len(keys), block), "is_word": np.full(len(keys), is_word), "key": keys, "n": n.astype(np.int64)})
+
+    block, found = None, {True: [], False: []}
+    for batch in batches:
+        blocks, held_out = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("block", "held_out"))
+        cuts = [0, *(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1), len(blocks)]
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            if start == end:
+                continue
+            if blocks[start] != block:
+                yield from rows()
+                block, found = blocks[start], {True: [], False: []}
+            for part in slices(batch.column("text").slice(start, end - start)):
+                words, word_begins, runs, run_begins = _read(part)
+                held = held_out[start + part.first:start + part.first + len(part.offsets) - 1].astype(bool)
+                for is_word, keys, begins in ((True, words, word_begins), (False, runs, run_begins)):
+                    apart = np.repeat(held, np.diff(begins))
+                    found[is_word].append(np.unique(keys[~apart], return_counts=True))
+                    unseen = np.unique(keys[apart])
+                    found[is_word].append((unseen, np.zeros(len(unseen), np.int64)))
+    yield from rows()
+
+
+def run_chances(runs: DataFrame) -> DataFrame:
+    """The probability of each run's last byte after the others, from counted runs (key, n) of ``DEPTH`` + 1 bytes.
+
+    Runs that training lacks have n = 0. Returns key and chance.
+    """
+    low = lambda size: F.col("key").bitwiseAND(F.lit((1 << 8 * size) - 1))
+    levels = [runs.select("key", "n")]
     for depth in range(DEPTH, 0, -1):
-        shorter = saved(longer.groupBy(low(F.col("key"), depth).alias("key")).agg(F.sum("n").alias("n")), "contexts")
-        short = context(shorter).select(
-            F.col("key").alias("short"), F.col("n").alias("short_n"), F.sum("n").over(same_context).alias("short_all"))
-        both = context(longer).withColumn("short", low(F.col("key"), depth)).join(short, "short")
-        each = both.withColumn("all", F.sum("n").over(same_context)).withColumn(
-            "bits", F.sum(F.col("n") * F.log2(F.col("n") * F.col("short_all") / F.col("short_n"))).over(same_context))
-        useful = each.where(F.col("bits") - F.col("all") * F.log2("all") >= LEAST_GAIN * total)
-        found.append((depth, useful.select("key", "n").toPandas()))
-        longer = shorter
-    rows = {}
-    for depth, table in [*found, (0, longer.toPandas())]:
-        for key, n in zip(table["key"], table["n"]):
-            rows.setdefault((depth, key >> 8), np.zeros(256, np.float32))[key & 255] = n
-    rows.setdefault((0, 0), np.zeros(256, np.float32))
-    for depth, context in list(rows):  # every beginning of a context is a state, so that it can be reached
-        while depth:
-            depth, context = depth - 1, context >> 8
-            rows.setdefault((depth, context), None)
-    order = {state: i for i, state in enumerate(sorted(rows))}
-    chance, following = np.empty((len(order), 256), np.float32), np.zeros((len(order), 256), np.int32)
-    for (depth, context), i in order.items():
-        counts, size = rows[depth, context], depth
-        if not depth:
-            chance[i] = (counts + 0.5) / (counts.sum() + 128)
-        else:
-            suffix = next(order[d, context & ((1 << 8 * d) - 1)] for d in range(size - 1, -1, -1) if (d, context & ((1 << 8 * d) - 1)) in order)
-            chance[i] = chance[suffix] if counts is None else (counts + SMOOTHING * chance[suffix]) / (counts.sum() + SMOOTHING)
-            following[i] = following[suffix]
-        if depth < DEPTH:
-            for byte in range(256):
-                if (depth + 1, context << 8 | byte) in order:
-                    following[i, byte] = order[depth + 1, context << 8 | byte]
-    np.log10(chance, out=chance)
-    chance[:, START] = 0
-    return Tree(chance, following)
-
-
-def tree_scores(tree: Tree, out: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Log10 probability of each text. The bytes are cut into rows that advance together; each row
-    first reads the ``DEPTH`` bytes before it, which determine its state."""
-    width = -(-len(out) // ROWS)
-    padded = np.full(ROWS * width + DEPTH, START, np.uint8)
-    padded[DEPTH:DEPTH + len(out)] = out
-    at = np.arange(ROWS) * width
-    state, scores = np.zeros(ROWS, np.int32), np.zeros((width, ROWS), np.float32)
-    for k in range(width + DEPTH):
-        byte = padded[at + k]
-        if k >= DEPTH:
-            scores[k - DEPTH] = tree.chance[state, byte]
-        state = tree.following[state, byte]
-    return np.add.reduceat(scores.T.ravel()[:len(out)], first[:-1], dtype=np.float64)
+        levels.append(saved(levels[-1].groupBy(low(depth).alias("key")).agg(F.sum("n").alias("n")), "contexts"))
+    total = levels[-1].agg(F.sum("n")).first()[0] or 0
+    known = levels.pop().withColumn("all", F.lit(total)).withColumn("chance", (F.col("n") + 0.5) / (total + 128.0))
+    same_context = Window.partitionBy("context")  # 256 rows at most, one for each next byte
+    for depth in range(1, DEPTH + 1):
+        short = known.select(F.col("key").alias("short"), F.col("n").alias("short_n"), F.col("all").alias("short_all"), F.col("chance").alias("short_chance"))
+        each = levels.pop().withColumn("context", F.shiftright("key", 8)).withColumn("short", low(depth)).join(short, "short")
+        # The logarithm of 0 is null, so bytes that training lacks add nothing.
+        bits = F.col("n") * (F.log2("n") + F.log2("short_all") - F.log2("short_n"))
+        each = each.select("key", "n", "short_chance", F.sum("n").over(same_context).alias("all"), F.sum(bits).over(same_context).alias("bits"),
+                           F.sum((F.col("n") > 0).cast("int")).over(same_context).alias("kinds"))
+        stays = F.col("bits") - F.col("all") * F.log2("all") >= LEAST_BITS * F.col("kinds")
+        known = saved(each.select("key", "n", "all", F.when(
+            stays, (F.col("n") + SMOOTHING * F.col("short_chance")) / (F.col("all") + SMOOTHING)).otherwise(F.col("short_chance")).alias("chance")), "chances")
+    return known.select("key", "chance")
+
+
+def _score(texts: pa.Table, values: pa.Table) -> pa.Table:
+    """Score a block's texts by the values (is_word, key, value) of its words and runs."""
+    is_word, keys, value = (values.column(c).to_numpy() for c in ("is_word", "key", "value"))
+    known = {}
+    for kind in (True, False):
+        order = np.flatnonzero(is_word == kind)
+        order = order[np.argsort(keys[order])]
+        known[kind] = keys[order], value[order]
+    texts, out = texts.combine_chunks(), []
+    for batch in texts.to_batches():
+        for part in slices(batch.column("text")):
+            words, begins, runs, run_begins = _read(part)
+            logs = known[True][1][np.searchsorted(known[True][0], words)]
+            sums, seen = np.append(0, np.cumsum(logs)), np.append(0, np.cumsum(logs > 0))
+            size = len(begins) - 1
+            out.append(pa.record_batch({
+                "doc_id": batch.column("doc_id").slice(part.first, size),
+                "held_out": batch.column("held_out").slice(part.first, size),
+                "n_tokens": np.diff(begins) + 1,
+                "seen": np.diff(seen[begins]),
+                "logs": np.diff(sums[begins]),
+                "score": np.add.reduceat(known[False][1][np.searchsorted(known[False][0], runs)], run_begins[:-1]),
+            }))
+    return pa.Table.from_batches(out)
 
 
 def corpus_scores(docs: DataFrame, training: Column) -> DataFrame:
@@ -142,48 +169,23 @@ def corpus_scores(docs: DataFrame, training: Column) -> DataFrame:
     Returns doc_id, held_out, n_tokens (words and one end), n_known (tokens seen in training),
     train_tokens, ``base_score`` (a word-frequency model with add-one smoothing) and ``score`` (the
     suffix tree), both log10 probabilities. Null texts are empty: an end alone. Words are told apart
-    by 64-bit hashes. doc_id must be unique; rows without one are scored apart by their words alone.
+    by 64-bit hashes. Each row is scored by itself, also where a doc_id is missing or repeated.
     """
     rows = docs.select("doc_id", "text", (~F.coalesce(training, F.lit(False))).alias("held_out"))
     kind = dict(rows.dtypes)["doc_id"]
-    counts = saved(rows.where("not held_out").select("text").mapInArrow(_count, "is_word boolean, key long, n long")
-                   .groupBy("is_word", "key").agg(F.sum("n").alias("n")), "counts")
-    words = counts.where("is_word").select("key", "n")
-    texts = rows.where("not held_out").count()
-    distinct, tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    tokens, distinct = tokens + texts, distinct + (texts > 0)
-    spread = np.log10(tokens + distinct + 1)
-    frequent = words.where(F.col("n") >= FREQUENT * tokens).orderBy("key").toPandas()
-    model = docs.sparkSession.sparkContext.broadcast(
-        (grow_tree(counts.where("not is_word")), frequent["key"].to_numpy(np.int64), np.log10(frequent["n"].to_numpy(np.float64) + 1)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, keys, logs = model.value
-        for batch in batches:
-            for part in slices(batch.column("text")):
-                starts, ends, begins = word_spans(part.data, part.offsets)
-                hashes = word_hashes(part.data, starts, ends).view(np.int64)
-                at = np.minimum(np.searchsorted(keys, hashes), max(len(keys) - 1, 0))
-                found = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
-                sums = np.append(0, np.cumsum(np.where(found, logs[at] if len(keys) else 0, 0)))
-                seen = np.append(0, np.cumsum(found))
-                size = len(begins) - 1
-                yield pa.record_batch({
-                    "doc_id": batch.column("doc_id").slice(part.first, size),
-                    "held_out": batch.column("held_out").slice(part.first, size),
-                    "n_tokens": np.diff(begins) + 1,
-                    "seen": np.diff(seen[begins]),
-                    "logs": np.diff(sums[begins]),
-                    "rare": pa.ListArray.from_arrays((begins - seen[begins]).astype(np.int32), hashes[~found]),
-                    "score": tree_scores(tree, *symbols(part.data, part.offsets, starts, ends, begins)),
-                })
-
-    scored = saved(rows.mapInArrow(run, f"doc_id {kind}, held_out boolean, n_tokens long, seen long, logs double, rare array<long>, score double"), "scores")
-    rare = scored.select("doc_id", F.explode("rare").alias("key")).join(words, "key").groupBy("doc_id").agg(
-        F.count("*").alias("rare_seen"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
-    end = F.lit(float(np.log10(texts + 1)))
-    zero = lambda name: F.coalesce(F.col(name), F.lit(0))
-    return scored.join(rare, "doc_id", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("seen") + zero("rare_seen") + int(texts > 0)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + zero("rare_logs") + end - F.col("n_tokens") * float(spread)).alias("base_score"), "score")
+    texts = saved(rows.mapInArrow(_blocks, f"doc_id {kind}, text string, held_out boolean, block long"), "texts")
+    found = saved(texts.mapInArrow(_count, "block long, is_word boolean, key long, n long"), "found")
+    counts = saved(found.groupBy("is_word", "key").agg(F.sum("n").alias("n")), "counts")
+    words = counts.where("is_word")
+    trained = texts.where("not held_out").count()
+    distinct, tokens = words.where("n > 0").agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    tokens, distinct = tokens + trained, distinct + (trained > 0)
+    spread, end = float(np.log10(tokens + distinct + 1)), float(np.log10(trained + 1))
+    values = words.select("is_word", "key", F.log10(F.col("n") + 1).alias("value")).union(
+        run_chances(counts.where("not is_word")).select(F.lit(False), "key", F.log10("chance")))
+    wanted = found.select("block", "is_word", "key").join(values, ["is_word", "key"])
+    scored = texts.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(
+        _score, f"doc_id {kind}, held_out boolean, n_tokens long, seen long, logs double, score double")
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", (F.col("seen") + int(trained > 0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("logs") + end - F.col("n_tokens") * spread).alias("base_score"), "score")
