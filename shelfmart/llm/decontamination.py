@@ -19,8 +19,10 @@ from shelfmart.llm.storage import saved
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 4, 5, 8))
 SPAN = 1 + max(max(mask) for mask in MASKS)
 #: An overlap scores 1 for each equal word and -2 for each replaced one. It counts from this score,
-#: or from four fifths of a shorter item's words.
+#: or from four fifths of a shorter item's words. A copy of the whole item counts whatever its score
+#: if ``WHOLE`` of its words are equal.
 MIN_SCORE = 12
+WHOLE = 0.8
 #: Seeds of the benchmark that are broadcast at once (about 100 MB); more take further passes.
 BLOCK_SEEDS = 1_000_000
 
@@ -38,13 +40,13 @@ def _seeds(table: DataFrame, key: str, place: str) -> DataFrame:
     return by_place.select(key, place, F.explode("_seeds").alias("seed"))
 
 
-def _overlap_score() -> Column:
-    """The best-scoring stretch of the item's words against the document's, on the hit's diagonal."""
+def _overlap() -> Column:
+    """On the hit's diagonal, the score of the item's best stretch against the document, and how many of all its words are equal."""
     return F.expr("""
-        aggregate(sequence(0, size(item_words) - 1), struct(0 as run, 0 as best), (s, i) -> struct(
-            greatest(s.run + if(item_words[i] <=> get(doc_words, i + shift), 1, -2), 0) as run,
-            greatest(s.best, s.run + if(item_words[i] <=> get(doc_words, i + shift), 1, -2)) as best),
-        s -> s.best)""")
+        aggregate(transform(item_words, (w, i) -> if(w <=> get(doc_words, i + shift), 1, 0)), struct(0 as run, 0 as best, 0 as equal), (s, same) -> struct(
+            greatest(s.run + 3 * same - 2, 0) as run,
+            greatest(s.best, s.run + 3 * same - 2) as best,
+            s.equal + same as equal))""")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -66,10 +68,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         items.withColumnRenamed("text", "item_text"), "item_id")
     scored = texts.select(
         "doc_id", "item_id", "shift", _words(F.col("text")).alias("doc_words"), _words(F.col("item_text")).alias("item_words"),
-    ).select("doc_id", "item_id", "shift", F.size("item_words").alias("item_size"), _overlap_score().alias("score"))
-    best = scored.groupBy("doc_id", "item_id").agg(F.max(F.struct("score", (-F.col("shift")).alias("back"), "item_size")).alias("best"))
-    enough = F.col("score") >= F.least(F.lit(float(MIN_SCORE)), 0.8 * F.col("item_size"))
-    return best.select("doc_id", "item_id", (-F.col("best.back")).alias("place"), "best.score", "best.item_size").where(enough)
+    ).select("doc_id", "item_id", "shift", F.size("item_words").alias("item_size"), _overlap().alias("overlap")).select(
+        "doc_id", "item_id", "shift", "item_size", F.col("overlap.best").alias("score"), F.col("overlap.equal").alias("equal"))
+    enough = (F.col("score") >= F.least(F.lit(float(MIN_SCORE)), 0.8 * F.col("item_size"))) | (F.col("equal") >= WHOLE * F.col("item_size"))
+    best = scored.where(enough).groupBy("doc_id", "item_id").agg(F.max(F.struct("score", (-F.col("shift")).alias("back"), "item_size")).alias("best"))
+    return best.select("doc_id", "item_id", (-F.col("best.back")).alias("place"), "best.score", "best.item_size")
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
