@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmart.llm import (byte_network, decontamination, order_minhash, quality_rules, secrets, sentencepieces,
+from shelfmart.llm import (byte_network, decontamination, infilling, order_minhash, quality_rules, secrets, sentencepieces,
                            sharding, suffix_tree, toxicity)
 
 
@@ -68,3 +68,10 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, decoded again as a check."""
     return sentencepieces.encode_documents(_table(spark, folder, "documents"), tokenizer_file())
+
+
+def document_infilling(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of all documents as fill-in-the-middle texts, and of the texts rebuilt from those."""
+    out = infilling.infilling_texts(_table(spark, folder, "documents"))
+    return out.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+                      F.sha2(infilling.restored_text(F.col("text"), F.col("form")), 256).alias("restored_sha256"))
