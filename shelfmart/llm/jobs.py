@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.llm import (byte_network, decontamination, infilling, order_minhash, quality_rules, secrets, sentencepieces,
-                           sharding, suffix_tree, toxicity)
+                           sharding, suffix_dedup, suffix_tree, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,6 +70,13 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return sentencepieces.encode_documents(_table(spark, folder, "documents"), tokenizer_file())
 
 
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document earlier ones already have, and a checksum of the rest."""
+    out = suffix_dedup.without_repeats(_table(spark, folder, "documents"))
+    return out.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("text")).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("text", 256).alias("kept_sha256"))
+
+
 def document_infilling(spark: SparkSession, folder: str) -> DataFrame:
     """Checksums of all documents as fill-in-the-middle texts, and of the texts rebuilt from those."""
     out = infilling.infilling_texts(_table(spark, folder, "documents"))
