@@ -1,31 +1,28 @@
 """Typed scans of the mart's five inputs.
 
-A source is either a catalog table name or a Parquet path. The stored schema of
-every file is checked against the declared one before reading, so a missing column
-or a changed type fails fast instead of reading as nulls; the read itself uses the
-declared schema and returns only the columns the mart uses, which lets Spark
-prune every other column at the scan.
+A source is either a catalog table name or a Parquet path that Spark can open. The
+stored schema of every file is checked against the declared one before reading, so a
+missing column or a changed type fails fast instead of reading as nulls; the read
+itself uses the declared schema and returns only the columns the mart uses, which
+lets Spark prune every other column at the scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote, urlsplit
+from functools import reduce
+from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfmart import schemas
 
-
-#: Most footers that one task reads, and most faulty files that an error names.
-FILES_PER_TASK = 200
-NAMED_FILES = 5
+MERGE_FAILED = "CANNOT_MERGE_SCHEMAS"
+#: Values beyond any real one, for columns that a file lacks.
+ABSENT_VALUES = {T.StringType: "\uffffabsent", T.IntegerType: -2 ** 31, T.LongType: -2 ** 63, T.DateType: "9999-12-31", T.TimestampType: "9999-12-31 00:00:00"}
 
 
 class SchemaMismatch(ValueError):
@@ -51,49 +48,59 @@ def check_schema(stored: T.StructType, declared: T.StructType, name: str) -> Non
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-def _stored_schema(uri: str) -> T.StructType:
-    """Schema in the footer of one Parquet file, named as Spark names its input files."""
-    parts = urlsplit(uri)
-    if parts.scheme in ("", "file"):
-        store, path = fs.LocalFileSystem(), unquote(parts.path)
-    else:
-        store, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return from_arrow_schema(pq.read_schema(path, filesystem=store))
+def _read_files(spark: SparkSession, folder: str, files: list[str]) -> DataFrame:
+    """Some files of one table, with one schema merged from all their footers."""
+    return spark.read.options(mergeSchema=True, basePath=folder).parquet(*files)
+
+
+def _raise_for_types(spark: SparkSession, folder: str, files: list[str], declared: T.StructType, name: str) -> None:
+    """Name a file that stores another type than the others, halving the files that may be it."""
+    for half in (files[:len(files) // 2], files[len(files) // 2:]):
+        try:
+            check_schema(_read_files(spark, folder, half).schema, declared, f"{name}, {half[0]}" if len(half) == 1 else name)
+        except Py4JJavaError as fault:
+            if MERGE_FAILED not in str(fault):
+                raise
+            _raise_for_types(spark, folder, half, declared, name)
+
+
+def _absent(kind: T.DataType) -> str:
+    """SQL of a value that stands for a column that a file lacks, and that no real column holds."""
+    if isinstance(kind, T.DecimalType):
+        return f"CAST('-{10 ** kind.precision - 1}E-{kind.scale}' AS {kind.simpleString()})"
+    return f"CAST('{ABSENT_VALUES[type(kind)]}' AS {kind.simpleString()})"
 
 
-def check_files(spark: SparkSession, files: list[str], declared: T.StructType, name: str) -> None:
-    """Raise SchemaMismatch unless each Parquet file stores every declared column with its type.
+def check_columns(spark: SparkSession, src: str, declared: T.StructType, name: str) -> None:
+    """Raise SchemaMismatch if any Parquet file of ``src`` lacks a declared column.
 
-    Tasks read the footers; only a few faults return. Columns that a partitioned table keeps in its
-    folder names (``column=value``) need not be in the files.
+    Spark fills a column that a file lacks with the default in the declared schema. The value
+    searched for lies outside the range that a file's footer gives for a column it has, so files are
+    ruled out by their footers alone, in tasks. Timestamps are searched apart, as one of their
+    formats has no ranges.
     """
-    def faults(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for uri in batch.column("file").to_pylist():
-                in_path = {part.split("=")[0] for part in uri.split("/")[:-1] if "=" in part}
-                expected = T.StructType([f for f in declared.fields if f.name not in in_path])
-                try:
-                    check_schema(_stored_schema(uri), expected, uri)
-                except SchemaMismatch as fault:
-                    found.append(str(fault))
-            yield pa.record_batch({"fault": pa.array(found, pa.string())})
-
-    rows = spark.createDataFrame([(file,) for file in files], "file string")
-    found = rows.repartition(-(-len(files) // FILES_PER_TASK)).mapInArrow(faults, "fault string").limit(NAMED_FILES).collect()
-    if found:
-        raise SchemaMismatch(f"{name}: " + "; ".join(sorted(row.fault for row in found)))
+    marked = T.StructType([T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": _absent(f.dataType)}) for f in declared])
+    rows = spark.read.schema(marked).parquet(src)
+    for timestamps in (False, True):
+        lacks = {f.name: F.col(f.name) == F.expr(_absent(f.dataType)) for f in declared if isinstance(f.dataType, T.TimestampType) == timestamps}
+        if lacks:
+            found = rows.where(reduce(Column.__or__, lacks.values())).select("_metadata.file_path", *[F.coalesce(c, F.lit(False)).alias(n) for n, c in lacks.items()]).first()
+            if found:
+                raise SchemaMismatch(f"{name}, {found.file_path}: " + "; ".join(f"missing column {column}" for column in lacks if found[column]))
 
 
 def scan_table(spark: SparkSession, src: str, declared: T.StructType, name: str) -> DataFrame:
     """Read ``src`` (table name or Parquet path) with a declared schema."""
     if _is_path(src):
-        # Spark takes the schema from one footer; the other files' footers are read in tasks.
-        stored = spark.read.parquet(src)
+        try:
+            stored = spark.read.option("mergeSchema", True).parquet(src)
+        except Py4JJavaError as fault:
+            if MERGE_FAILED in str(fault):
+                _raise_for_types(spark, src, [unquote(file) for file in spark.read.parquet(src).inputFiles()], declared, name)
+            raise
         check_schema(stored.schema, declared, name)
-        files = stored.inputFiles()
-        if len(files) > 1:
-            check_files(spark, files, declared, name)
+        if len(stored.inputFiles()) > 1:
+            check_columns(spark, src, declared, name)
         return spark.read.schema(declared).parquet(src)
     table = spark.table(src)
     check_schema(table.schema, declared, name)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfmart import jobs
 from shelfmart.plans import compute_anchors, weekly_summary
-from shelfmart.sources import SchemaMismatch, read_inputs, scan_pos_sales
+from shelfmart.sources import SchemaMismatch, read_inputs, scan_pos_feed, scan_pos_sales
 from tests.builders import golden_inputs
 from tests.conftest import data_root
 
@@ -106,3 +106,28 @@ def test_partition_columns_need_not_be_in_the_files(spark, scratch):
     good = golden_inputs(spark).pos_sales
     good.write.partitionBy("src_nm").parquet(f"{scratch}/pos.parquet")
     assert scan_pos_sales(spark, f"{scratch}/pos.parquet").count() == good.count()
+
+
+def test_tables_of_many_files_scan_under_any_path_that_spark_opens(spark, scratch):
+    good = golden_inputs(spark).pos_sales
+    mount = "spark.hadoop.fs.viewfs.mounttable.shelf.link./tables"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount.removeprefix("spark.hadoop."), f"file://{scratch}")
+    path = "viewfs://shelf/tables/pos.parquet"
+    good.repartition(3).write.parquet(path)
+    assert scan_pos_sales(spark, path).count() == good.count()
+    for k, (change, fault) in enumerate([(good.drop("fisc_dt", "sale_val"), "missing column fisc_dt; missing column sale_val"),
+                                         (good.withColumn("sale_qty", F.col("sale_qty").cast("int")), "column sale_qty is int")]):
+        faulty = f"viewfs://shelf/tables/faulty{k}.parquet"
+        good.repartition(3).write.parquet(faulty)
+        change.coalesce(1).write.mode("append").parquet(faulty)
+        with pytest.raises(SchemaMismatch, match=fault):
+            scan_pos_sales(spark, faulty)
+
+
+def test_a_file_without_load_times_fails_the_feed_scan(spark, scratch):
+    good = golden_inputs(spark).pos_sales.withColumn("upld_ts", F.timestamp_seconds(F.lit(0)))
+    good.repartition(3).write.parquet(f"{scratch}/pos.parquet")
+    assert scan_pos_feed(spark, f"{scratch}/pos.parquet").count() == good.count()
+    good.drop("upld_ts").coalesce(1).write.mode("append").parquet(f"{scratch}/pos.parquet")
+    with pytest.raises(SchemaMismatch, match="missing column upld_ts"):
+        scan_pos_feed(spark, f"{scratch}/pos.parquet")
