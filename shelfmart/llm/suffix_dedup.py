@@ -11,12 +11,11 @@ cover: three of any seven neighbouring positions are in a sample, whose suffixes
 any two suffixes reach the sample together within seven bytes. So no comparison reads further, however long
 the tie, and a bucket needs only a small multiple of its text as memory.
 
-Texts travel in packs, which are compressed blocks of documents.
+Texts travel in packs (compressed blocks of documents).
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmart.llm.storage import saved
-from shelfmart.llm.words import mix, slices
+from shelfmart.llm.packs import compress, decompress, saved_packs, spread, unpack
+from shelfmart.llm.words import mix
 
 LENGTH = 50
 GRAM = 16
@@ -50,47 +49,12 @@ def _eight(data: np.ndarray, order: str = "<") -> np.ndarray:
     return np.ndarray(max(len(data) - 7, 0), f"{order}u8", np.ascontiguousarray(data), strides=(1,))
 
 
-def _spread(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For groups of these sizes in a row: each member's group, and its place in the group."""
-    group = np.repeat(np.arange(len(sizes)), sizes)
-    return group, np.arange(len(group)) - (np.cumsum(sizes) - sizes)[group]
-
-
 def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The bytes of many stretches, one after the other."""
-    group, place = _spread(sizes)
+    group, place = spread(sizes)
     return data[starts[group] + place]
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compress successive documents into packs of about ``PACK_BYTES``."""
-    def packed() -> pa.RecordBatch:
-        ids, sizes = pa.concat_arrays([i for i, _, _ in parts]), np.concatenate([s for _, s, _ in parts])
-        return pa.record_batch({
-            "pack": [int.from_bytes(os.urandom(8), "little", signed=True)], "n_bytes": [int(sizes.sum())],
-            "ids": pa.ListArray.from_arrays([0, len(ids)], ids), "sizes": [sizes], "data": [pa.compress(b"".join(d for _, _, d in parts), "zstd", asbytes=True)]})
-
-    parts, size = [], 0
-    for batch in batches:
-        for part in slices(batch.column("text"), PACK_BYTES // 4):
-            if parts and size + len(part.data) > PACK_BYTES:
-                yield packed()
-                parts, size = [], 0
-            parts.append((batch.column("doc_id").slice(part.first, len(part.offsets) - 1), np.diff(part.offsets), part.data.tobytes()))
-            size += len(part.data)
-    if parts:
-        yield packed()
-
-
-def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
-    """Each pack's row, its bytes, and where its documents begin."""
-    for batch in batches:
-        for place in range(batch.num_rows):
-            row = batch.slice(place, 1).to_pylist()[0]
-            data = np.frombuffer(pa.decompress(row["data"], row["n_bytes"], "zstd", asbytes=True), np.uint8) if row["n_bytes"] else np.zeros(0, np.uint8)
-            yield row, data, np.append(0, np.cumsum(row["sizes"], dtype=np.int64))
-
-
 def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut the suffixes of at least ``LENGTH`` bytes into runs with one smallest hash: their starts, counts and hashes."""
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
@@ -105,13 +69,13 @@ def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
         # Suffixes too short to hold LENGTH bytes of their document belong to no piece.
         whole = np.ones(len(smallest), bool)
         ends = offsets[np.searchsorted(offsets, first, "right"):np.searchsorted(offsets, first + len(smallest) + LENGTH)] - first
-        group, place = _spread(np.full(len(ends), LENGTH - 1))
+        group, place = spread(np.full(len(ends), LENGTH - 1))
         short = ends[group] - 1 - place
         whole[short[(short >= 0) & (short < len(whole))]] = False
         begins = np.flatnonzero(np.append(True, (smallest[1:] != smallest[:-1]) | (whole[1:] != whole[:-1])))
         counts = np.diff(begins, append=len(whole))[whole[begins]]
         begins = begins[whole[begins]]
-        group, place = _spread(-(-counts // PIECE))
+        group, place = spread(-(-counts // PIECE))
         begins, counts = begins[group] + place * PIECE, np.minimum(counts[group] - place * PIECE, PIECE)
         found.append((begins + first, counts, smallest[begins]))
     return tuple(np.concatenate(column) for column in zip(*found))
@@ -129,7 +93,7 @@ def _content_hashes(data: np.ndarray, starts: np.ndarray, counts: np.ndarray) ->
 
 def _list_hashes(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """The distinct smallest hashes of each pack, dealt into buckets; half of each hash is kept."""
-    for row, data, offsets in _packs(batches):
+    for row, data, offsets in unpack(batches):
         hashes = np.unique(pieces(data, offsets)[2])
         dealt = ((hashes >> HIGH) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(dealt, kind="stable")
@@ -160,8 +124,8 @@ def _send(batches: Iterator[pa.RecordBatch], hash_buckets: int, buckets: int) ->
     Of equal pieces in a pack, only those of the smallest doc_id send their text. The others are
     certain to go.
     """
-    for row, data, offsets in _packs(batches):
-        ids = np.array([NO_ID if i is None else i for i in row["ids"]], np.int64)
+    for row, data, offsets in unpack(batches):
+        ids = np.array([NO_ID if i is None else i for i in row["doc_id"]], np.int64)
         starts, counts, hashes = pieces(data, offsets)
         docs = ids[np.searchsorted(offsets, starts, "right") - 1]
         # Empty documents share an offset with the next one, which the search above finds.
@@ -174,7 +138,7 @@ def _send(batches: Iterator[pa.RecordBatch], hash_buckets: int, buckets: int) ->
         if not len(starts):
             continue
         widespread = _listed(row["lists"], "widespread", hash_buckets, hashes)
-        group, place = _spread(np.where(widespread, counts, 1))
+        group, place = spread(np.where(widespread, counts, 1))
         widespread = widespread[group]
         starts, counts, hashes, docs = starts[group] + place, np.where(widespread, 1, counts[group]), hashes[group], docs[group]
         contents = _content_hashes(data, starts, counts)
@@ -191,7 +155,7 @@ def _send(batches: Iterator[pa.RecordBatch], hash_buckets: int, buckets: int) ->
             own = order[cuts[bucket]:cuts[bucket + 1]]
             sent = own[~certain[own]]
             text = _gather(data, starts[sent], counts[sent] + LENGTH - 1).tobytes()
-            out.append((row["pack"], bucket, starts[own].astype(np.uint32).tobytes(), counts[own].astype(np.uint8).tobytes(), docs[sent].tobytes(), len(text), pa.compress(text, "zstd", asbytes=True)))
+            out.append((row["pack"], bucket, starts[own].astype(np.uint32).tobytes(), counts[own].astype(np.uint8).tobytes(), docs[sent].tobytes(), len(text), compress(text)))
         yield pa.record_batch(list(map(pa.array, zip(*out))), ["pack", "bucket", "places", "counts", "docs", "size", "text"])
 
 
@@ -227,7 +191,7 @@ def sorted_suffixes(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     # Each round splits all open ties at once, each into what sorts before, with and after its middle suffix.
     begins, sizes = begins[sizes > 1], sizes[sizes > 1]
     while len(begins):
-        tie, place = _spread(sizes)
+        tie, place = spread(sizes)
         slots = begins[tie] + place
         mine, middle = found[slots], found[begins + sizes // 2][tie]
         ahead = TOGETHER[mine % 7, middle % 7]
@@ -261,7 +225,7 @@ def _judge(rows: pa.Table) -> pa.Table:
     places, counts = ([np.frombuffer(row[c], kind) for row in rows] for c, kind in (("places", np.uint32), ("counts", np.uint8)))
     docs = np.concatenate([np.frombuffer(row["docs"], np.int64) for row in rows])
     sent = np.array([len(row["docs"]) // 8 for row in rows])
-    text = np.frombuffer(b"".join(pa.decompress(row["text"], row["size"], "zstd", asbytes=True) for row in rows if row["size"]), np.uint8)
+    text = np.frombuffer(b"".join(decompress(row["text"], row["size"]) for row in rows), np.uint8)
     sizes = np.concatenate([c[:n] for c, n in zip(counts, sent)]).astype(np.int64)
     starts = np.cumsum(sizes + LENGTH - 1) - sizes - LENGTH + 1
     # Packs may send equal pieces. Each is sorted once, for the smallest doc_id that has it.
@@ -269,13 +233,13 @@ def _judge(rows: pa.Table) -> pa.Table:
     least = np.full(len(one), NO_ID)
     np.minimum.at(least, each, docs)
     text = _gather(text, starts[one], sizes[one] + LENGTH - 1)
-    kinds, place = _spread(sizes[one])
+    kinds, place = spread(sizes[one])
     firsts = first_documents(text, (np.cumsum(sizes[one] + LENGTH - 1) - sizes[one] - LENGTH + 1)[kinds] + place, least[kinds])
     before = np.cumsum(sizes[one]) - sizes[one]
 
     out, done = [], 0
     for row, where, count, n in zip(rows, places, counts, sent.tolist()):
-        piece, place = _spread(count[:n].astype(np.int64))
+        piece, place = spread(count[:n].astype(np.int64))
         gone = (firsts[before[each[done:done + n]][piece] + place] < docs[done:done + n][piece]).astype(np.uint64) << place.astype(np.uint64)
         verdicts = np.full(len(where), ~np.uint64(0)) >> (np.uint64(64) - count.astype(np.uint64))
         if n:
@@ -287,7 +251,7 @@ def _judge(rows: pa.Table) -> pa.Table:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the removed bytes out of each pack's documents."""
-    for row, data, offsets in _packs(batches):
+    for row, data, offsets in unpack(batches):
         change = np.zeros(len(data) + 1, np.int32)
         for verdict in row["verdicts"] or []:
             places, bits = np.frombuffer(verdict["places"], np.uint32), np.frombuffer(verdict["verdicts"], np.uint64)
@@ -307,7 +271,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans = pa.ListArray.from_arrays(np.searchsorted(begins, offsets).astype(np.int32), pa.StructArray.from_arrays([begins - offsets[doc], ends - offsets[doc]], ["start", "end"]))
         kept = np.append(0, np.cumsum(~gone))[offsets].astype(np.int32)
         text = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(kept), pa.py_buffer(data[~gone])])
-        yield pa.record_batch({"doc_id": pa.array(row["ids"], pa.int64()), "text": text, "n_bytes": np.diff(offsets), "removed": spans})
+        yield pa.record_batch({"doc_id": pa.array(row["doc_id"], pa.int64()), "text": text, "n_bytes": np.diff(offsets), "removed": spans})
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -322,7 +286,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     gives an empty result, and other columns are left out.
     """
     kind = dict(docs.dtypes)["doc_id"]
-    packs = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_pack, "pack long, n_bytes long, ids array<long>, sizes array<long>, data binary"), "packs")
+    packs = saved_packs(docs.select(F.col("doc_id").cast("long"), "text"), PACK_BYTES)
     size = packs.agg(F.sum("n_bytes")).first()[0] or 0
     cores = packs.sparkSession.sparkContext.defaultParallelism
     buckets, hash_buckets = (max(4 * cores, size // each) for each in (BUCKET_BYTES, HASH_BUCKET_BYTES))

@@ -10,6 +10,7 @@ import pyarrow.compute
 import pytest
 
 from shelfmart.llm import suffix_dedup
+from shelfmart.llm.packs import pack
 from shelfmart.llm.suffix_dedup import LENGTH, first_documents, sorted_suffixes, without_repeats
 
 SCHEMA = "doc_id long, text string, removed string"  # the last clashes with a result's name
@@ -58,10 +59,9 @@ def test_removed_text_equals_the_plain_version(spark, partitions):
 
 def test_widespread_hashes_and_small_packs(monkeypatch):
     # All steps without Spark, on packs so small that many hashes are widespread.
-    monkeypatch.setattr(suffix_dedup, "PACK_BYTES", 2_000)
     monkeypatch.setattr(suffix_dedup, "WIDESPREAD", 2)
     rows = documents(5, 120)
-    packs = pa.Table.from_batches(suffix_dedup._pack([pa.record_batch({"doc_id": pa.array([r[0] for r in rows], pa.int64()), "text": [r[1] for r in rows]})]))
+    packs = pa.Table.from_batches(pack([pa.record_batch({"doc_id": pa.array([r[0] for r in rows], pa.int64()), "text": [r[1] for r in rows]})], 2_000))
     assert len(packs) > 5
     grouped = lambda table, key: [table.filter(pa.compute.equal(table[key], value)) for value in pa.compute.unique(table[key])]
     listed = lambda table, name: packs.append_column(name, pa.array([[r for r in table.to_pylist() if r["pack"] == pack] for pack in packs["pack"].to_pylist()]))
