@@ -258,22 +258,32 @@ def _values(answers: list[dict], name: str, kind: type, keys: np.ndarray, bucket
     return out
 
 
+def _sums(row: dict, data: np.ndarray, offsets: np.ndarray, buckets: int, words: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text of a pack: how many words or runs it has, how many of these training has, and the sum of their logarithms."""
+    parts = []
+    for _, _, part, begins in _slices(data, offsets):
+        keys, before = _words(part, begins) if words else (runs(part, begins), begins + np.arange(len(begins)))
+        distinct, each = np.unique(keys, return_inverse=True)
+        parts.append((distinct, each.astype(np.int32), before))
+    keys = np.unique(np.concatenate([distinct for distinct, _, _ in parts]))
+    if words:
+        logs = np.log10(_values(row["words"], "counts", np.int64, keys, buckets, words) + 1.0)
+    else:
+        logs = _values(row["runs"], "chances", np.uint16, keys, buckets, words) / -4096
+    sums = []
+    for distinct, each, before in parts:
+        found = logs[np.searchsorted(keys, distinct)][each]
+        total, known = np.append(0, np.cumsum(found)), np.append(0, np.cumsum(found > 0))
+        sums.append((np.diff(before), np.diff(known[before]), np.diff(total[before])))
+    return tuple(map(np.concatenate, zip(*sums)))
+
+
 def _score(batches: Iterator[pa.RecordBatch], buckets: int, id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
     """Score a pack's texts by what the buckets answered."""
     for row, data, offsets in unpack(batches):
-        words, keys = (_counted(row, data, offsets, kind)[0] for kind in (True, False))
-        logs = np.log10(_values(row["words"], "counts", np.int64, words, buckets, True) + 1.0)
-        chance = _values(row["runs"], "chances", np.uint16, keys, buckets, False) / -4096
-        sums = []
-        for _, _, part, begins in _slices(data, offsets):
-            hashes, before = _words(part, begins)
-            each = logs[np.searchsorted(words, hashes)]
-            total, known = np.append(0, np.cumsum(each)), np.append(0, np.cumsum(each > 0))
-            distinct, each = np.unique(runs(part, begins), return_inverse=True)
-            score = np.add.reduceat(chance[np.searchsorted(keys, distinct)][each], begins[:-1] + np.arange(len(begins) - 1))
-            sums.append((np.diff(before) + 1, np.diff(known[before]), np.diff(total[before]), score))
-        n_tokens, seen, logs, score = map(np.concatenate, zip(*sums))
-        yield pa.record_batch({"doc_id": pa.array(row["doc_id"], id_type), "held_out": row["held_out"], "n_tokens": n_tokens, "seen": seen, "logs": logs, "score": score})
+        words, seen, logs = _sums(row, data, offsets, buckets, True)
+        _, _, score = _sums(row, data, offsets, buckets, False)
+        yield pa.record_batch({"doc_id": pa.array(row["doc_id"], id_type), "held_out": row["held_out"], "n_tokens": words + 1, "seen": seen, "logs": logs, "score": score})
 
 
 def corpus_scores(docs: DataFrame, training: Column) -> DataFrame:
