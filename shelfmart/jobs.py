@@ -8,6 +8,8 @@ computed first with small aggregations and passed on as literals.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ from shelfmart.plans import account_reports as reports
 from shelfmart.plans import anchors as anc
 from shelfmart.plans import checks
 from shelfmart.plans import finance as fin
-from shelfmart.plans import mart
+from shelfmart.plans import load_history, mart
 from shelfmart.plans import pos as possec
+from shelfmart.plans import store_reports as stores
 from shelfmart.rules import DEFAULT_RULES, Rules
 from shelfmart.sources import (
     read_inputs,
@@ -28,10 +31,11 @@ from shelfmart.sources import (
     scan_pos_feed as _scan_pos_feed,
     scan_products as _scan_products,
     scan_sales_tracker as _scan_sales_tracker,
+    scan_sales_tracker_feed as _scan_sales_tracker_feed,
     table_path,
 )
 from shelfmart.sources.refresh import full_refresh
-from shelfmart.streaming import catch_up_pos_weekly_totals, catch_up_run_date, job_run_folder, read_pos_table
+from shelfmart.streaming import catch_up_pos_weekly_totals, catch_up_run_date, catch_up_store_activity, read_pos_table, resumable_run
 
 WEEKLY_SUMMARY_TABLE = "weekly_summary"
 
@@ -340,6 +344,54 @@ def distribution_change(spark: SparkSession, folder: str, rules: Rules = DEFAULT
                                        anc.compute_run_date(inputs.pos_sales, rules), rules)
 
 
+def sales_rollup(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """POS sales with all subtotals by account, category, business unit and period."""
+    inputs = read_inputs(spark, folder)
+    return reports.sales_rollup(inputs.pos_sales, inputs.customers, inputs.products, inputs.fiscal_calendar, rules)
+
+
+def account_scorecard(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Year-to-date finance results beside shoppers' purchases, per account and commercial category."""
+    inputs = read_inputs(spark, folder)
+    return reports.account_scorecard(inputs.sales_tracker, inputs.pos_sales, inputs.customers, inputs.products, inputs.fiscal_calendar, rules)
+
+
+def full_year_outlook(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Closed periods plus the forecast to go, per account and commercial category."""
+    return reports.full_year_outlook(_tracker(spark, folder), _customers(spark, folder), rules)
+
+
+# Store reports -------------------------------------------------------------------
+
+def sales_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks in which a store sold none of a product that it carries."""
+    return stores.sales_gaps(_pos(spark, folder), _calendar(spark, folder))
+
+
+def feed_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales that two feeds both report, per retailer."""
+    return stores.feed_overlap(_pos(spark, folder))
+
+
+def unknown_store_accounts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """A likely account for each selling store that the store master lacks."""
+    return stores.unknown_store_accounts(_pos(spark, folder), _customers(spark, folder), rules)
+
+
+# Load history --------------------------------------------------------------------
+
+def refresh_changes(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Published sums that moved since the refresh a week before the latest load."""
+    inputs = replace(read_inputs(spark, folder), pos_sales=_scan_pos_feed(spark, table_path(folder, "pos_sales")),
+                     sales_tracker=_scan_sales_tracker_feed(spark, table_path(folder, "sales_tracker")))
+    return load_history.refresh_changes(inputs, rules=rules)
+
+
+def late_sales_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """The final sales to expect of each past week once late rows are in."""
+    return load_history.late_sales_estimate(_scan_pos_feed(spark, table_path(folder, "pos_sales")), _calendar(spark, folder))
+
+
 # Data checks ---------------------------------------------------------------------
 
 def invalid_finance_values(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -413,10 +465,11 @@ def pos_weekly_totals_stream(spark: SparkSession, folder: str, files_per_batch:
                              run: str = "current") -> DataFrame:
     """Stream the POS table into weekly totals; return them once caught up.
 
-    A later call goes on after the last committed batch. Another name for ``run`` starts over.
+    A later call goes on after the last committed batch, unless files read before have changed or
+    gone. Another name for ``run`` starts over.
     """
     path = table_path(folder, "pos_sales")
-    own = job_run_folder(spark, "pos_weekly_totals", path, run)
+    own = resumable_run(spark, "pos_weekly_totals", path, run)
     return catch_up_pos_weekly_totals(read_pos_table(spark, path, files_per_batch), f"{own}/totals", f"{own}/checkpoint")
 
 
@@ -424,5 +477,12 @@ def run_date_stream(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RUL
                     files_per_batch: int | None = None, run: str = "current") -> DataFrame:
     """Stream the POS table into the feed maxima and reporting date; resumes like the weekly totals."""
     path = table_path(folder, "pos_sales")
-    own = job_run_folder(spark, "run_date", path, run)
+    own = resumable_run(spark, "run_date", path, run)
     return catch_up_run_date(read_pos_table(spark, path, files_per_batch), f"{own}/snapshots", f"{own}/checkpoint", rules)
+
+
+def store_activity_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None, run: str = "current") -> DataFrame:
+    """Stream the POS table into each store's reporting periods; resumes like the weekly totals."""
+    path = table_path(folder, "pos_sales")
+    own = resumable_run(spark, "store_activity", path, run)
+    return catch_up_store_activity(read_pos_table(spark, path, files_per_batch), f"{own}/periods", f"{own}/checkpoint")

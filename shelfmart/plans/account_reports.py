@@ -1,4 +1,4 @@
-"""Reports on how accounts' POS sales changed against last year, with no sale counted twice.
+"""Reports on accounts: POS sales against last year, beside finance results, and the year's outlook; no sale counts twice.
 
 The mart repeats sales where a store, account or product has several records. These reports give each
 store one account, each account one name and each product one category first. Weeks are compared by
@@ -9,14 +9,17 @@ filter on ``fisc_yr_wk`` reaches the POS scan.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelfmart.functions import canonical_name
-from shelfmart.operators import eligible_customers, exclude_inactive
+from shelfmart.functions import canonical_name, classify_category
+from shelfmart.operators import closed_rows, eligible_customers, exclude_inactive, filter_business_units, measure_columns, pivot_measures
 from shelfmart.operators.filters import in_window
 from shelfmart.operators.joins import live_products
+from shelfmart.operators.projections import convert_units
+from shelfmart.plans.anchors import finance_maxima, require_numbers
 from shelfmart.rules import DEFAULT_RULES, Rules
 
 MONEY = "decimal(28,2)"
@@ -37,25 +40,35 @@ def reported_weeks(calendar: DataFrame, run_date: datetime.date | None, rules: R
         "fisc_yr_wk", "fisc_wk_end_dt", "yr_ago_wk", F.coalesce("known", F.lit(False)).alias("comparable"))
 
 
+def store_accounts(customers: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
+    """The one account of each store (sold_to_nbr, plan_to_nbr), and the one name of each account (plan_to_nbr, plan_to_nm).
+
+    Only active stores of reported channels count. The first id and name in code point order win.
+    """
+    good = exclude_inactive(eligible_customers(customers, rules), marker=rules.inactive_marker).where("plan_to_nbr is not null")
+    return (good.groupBy("sold_to_nbr").agg(F.min("plan_to_nbr").alias("plan_to_nbr")),
+            good.groupBy("plan_to_nbr").agg(F.min(canonical_name("plan_to_nm", rules.collapsed_name_prefixes)).alias("plan_to_nm")))
+
+
 def attach_account_name(pos: DataFrame, customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``plan_to_nm``, the one account name of each POS row; drop rows whose store has no account.
 
-    Only active stores of reported channels count. The first id and name in code point order win.
     Account-level retailers go by their own name.
     """
-    good = exclude_inactive(eligible_customers(customers, rules), marker=rules.inactive_marker).where("plan_to_nbr is not null")
-    stores = good.groupBy("sold_to_nbr").agg(F.min("plan_to_nbr").alias("plan_to_nbr"))
-    names = good.groupBy("plan_to_nbr").agg(
-        F.min(canonical_name("plan_to_nm", rules.collapsed_name_prefixes)).alias("_account"))
+    stores, names = store_accounts(customers, rules)
+    names = names.withColumnRenamed("plan_to_nm", "_account")
     own = F.when(F.col("retlr_nm").isin(*rules.account_level_retailers), F.col("retlr_nm")).otherwise(F.col("_account"))
     return (pos.join(stores.join(names, "plan_to_nbr").select("sold_to_nbr", "_account"), "sold_to_nbr")
             .withColumn("plan_to_nm", own).drop("_account"))
 
 
-def attach_category(pos: DataFrame, products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add ``catg_nm``, the one category of each POS row's product, or ``NA``."""
-    categories = live_products(products, rules).groupBy("gtin").agg(F.min("catg_nm").alias("catg_nm"))
-    return pos.join(categories, "gtin", "left").withColumn("catg_nm", F.coalesce("catg_nm", F.lit(NO_CATEGORY)))
+def attach_category(pos: DataFrame, products: DataFrame, rules: Rules = DEFAULT_RULES, columns: Sequence[str] = ("catg_nm",)) -> DataFrame:
+    """Add the one category of each POS row's product, or ``NA``.
+
+    ``columns`` may name other attributes of live products, each found by itself.
+    """
+    one = live_products(products, rules).groupBy("gtin").agg(*[F.min(c).alias(c) for c in columns])
+    return pos.join(one, "gtin", "left").fillna(NO_CATEGORY, list(columns))
 
 
 def _in_weeks(labels: list[str]) -> Column:
@@ -131,3 +144,79 @@ def distribution_change(pos: DataFrame, customers: DataFrame, calendar: DataFram
         F.count_if("carried").alias("stores"), F.count_if("yr_ago_carried").alias("yr_ago_stores"),
         F.count_if(gained).alias("stores_gained"), F.count_if(lost).alias("stores_lost"),
         _sum_where(gained, "val").cast(MONEY).alias("gained_sale_val"), _sum_where(lost, "yr_ago_val").cast(MONEY).alias("lost_sale_val"))
+
+
+def sales_rollup(pos: DataFrame, customers: DataFrame, products: DataFrame, calendar: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Sales by account, category, business unit and fiscal period, with the subtotals of every combination of these.
+
+    A null in one of the four columns means all of its values together. Store and product counts are
+    exact at every level. Sales are summed per store and product before they are counted at 16 levels.
+    """
+    periods = calendar.select("fisc_yr_wk", "fisc_yr_pd")
+    rows = attach_category(attach_account_name(pos.join(periods, "fisc_yr_wk"), customers, rules), products, rules, ("catg_nm", "dp_bu_cd"))
+    levels = ("plan_to_nm", "catg_nm", "dp_bu_cd", "fisc_yr_pd")
+    each = rows.groupBy(*levels, "sold_to_nbr", "gtin").agg(F.sum("sale_val").alias("val"), F.sum("sale_qty").alias("qty"))
+    return each.cube(*levels).agg(
+        F.coalesce(F.sum("val"), F.lit(0)).cast(MONEY).alias("sale_val"), F.coalesce(F.sum("qty"), F.lit(0)).alias("sale_qty"),
+        F.count_distinct("sold_to_nbr").alias("stores"), F.count_distinct("gtin").alias("products"))
+
+
+def _ratio_pct(part: str, whole: str) -> Column:
+    return F.when(F.col(whole) > 0, 100 * F.col(part).cast("double") / F.col(whole).cast("double"))
+
+
+def _classified(wide: DataFrame, rules: Rules) -> DataFrame:
+    """Finance rows with their commercial category, or ``NA``."""
+    return wide.withColumn("comrcl_catg_cd", F.coalesce(classify_category("catg_nm", "dp_bu_cd", rules.category_rules), F.lit(NO_CATEGORY)))
+
+
+def account_scorecard(tracker: DataFrame, pos: DataFrame, customers: DataFrame, products: DataFrame, calendar: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Year-to-date finance results beside what shoppers bought, per account and commercial category.
+
+    Shows how much of gross sales went into trade spend, the margin on net sales, and the pounds that
+    shoppers bought for every hundred shipped. POS counts the weeks of the closed periods of the latest
+    fiscal year. Fails if the tracker holds a reported value that is no number.
+    """
+    latest = finance_maxima(tracker, rules).first()
+    require_numbers(latest["invalid_values"])
+    _, names = store_accounts(customers, rules)
+    measures = measure_columns(rules)
+    wide = closed_rows(pivot_measures(tracker, rules), rules).where(F.col("fisc_yr") == F.lit(latest["latest_yr"]))
+    finance = _classified(wide, rules).join(names, "plan_to_nbr").groupBy("plan_to_nm", "comrcl_catg_cd").agg(*[F.sum(m).alias(m) for m in measures])
+
+    closed = F.col("fisc_yr_pd").between(F.lit(latest["latest_yr"]) * 1000, F.lit(latest["latest_pd_key"]))
+    weeks = [week["fisc_yr_wk"] for week in calendar.where(closed).collect()]
+    before = [f"{int(week[:4]) - 1}{week[4:]}" for week in weeks]
+    rows = attach_category(attach_account_name(pos.where(_in_weeks(weeks + before)), customers, rules), products, rules, ("comrcl_catg_cd",))
+    shoppers = rows.groupBy("plan_to_nm", "comrcl_catg_cd").agg(*[
+        _sum_where(_in_weeks(labels), amount).cast(MONEY).alias(prefix + amount) for amount in ("sale_val", "sale_vol_lb_val") for prefix, labels in (("", weeks), ("yr_ago_", before))])
+
+    both = finance.join(shoppers, ["plan_to_nm", "comrcl_catg_cd"], "full").fillna(0)
+    both = convert_units(both, {"actl_net_kg_val": "actl_net_lb_val", "yr_ago_actl_net_kg_val": "yr_ago_actl_net_lb_val"}, rules.kg_to_lb)
+    return both.select(
+        "plan_to_nm", "comrcl_catg_cd", "actl_nsv", "yr_ago_actl_nsv", "actl_gsv", "yr_ago_actl_gsv", "actl_net_lb_val", "yr_ago_actl_net_lb_val",
+        "actl_gross_prft_val", "yr_ago_actl_gross_prft_val", "actl_trade_val", "yr_ago_trade_val", "sale_val", "yr_ago_sale_val", "sale_vol_lb_val", "yr_ago_sale_vol_lb_val",
+        _ratio_pct("actl_trade_val", "actl_gsv").alias("trade_pct"), _ratio_pct("actl_gross_prft_val", "actl_nsv").alias("gross_prft_pct"),
+        _ratio_pct("sale_vol_lb_val", "actl_net_lb_val").alias("sell_thru_pct"))
+
+
+def full_year_outlook(tracker: DataFrame, customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The fiscal year's expected results per account, commercial category and currency, against last year.
+
+    Closed periods and the forecast for those to go are added up for the latest year that has a
+    forecast. Fails if the tracker holds a reported value that is no number.
+    """
+    require_numbers(finance_maxima(tracker, rules).first()["invalid_values"])
+    year = filter_business_units(tracker, rules.business_units).where(F.col("ytd_ytg_cd") == rules.forecast_period_flag).agg(F.max("fisc_yr")).first()[0]
+    flags = (rules.closed_period_flag, rules.forecast_period_flag)
+    wide = pivot_measures(tracker, rules).where(F.col("ytd_ytg_cd").isin(*flags) & (F.col("fisc_yr") == F.lit(year)))
+    net = lambda flag: _sum_where(F.col("ytd_ytg_cd") == flag, "actl_nsv")
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0.0))
+    sums = _classified(wide, rules).groupBy("plan_to_nbr", "comrcl_catg_cd", "val_curr_cd").agg(
+        net(flags[0]).alias("closed_nsv"), net(flags[1]).alias("to_go_nsv"), total("actl_nsv").alias("full_yr_nsv"), total("yr_ago_actl_nsv").alias("yr_ago_nsv"),
+        total("actl_gross_prft_val").alias("full_yr_gross_prft_val"), total("yr_ago_actl_gross_prft_val").alias("yr_ago_gross_prft_val"),
+        total("actl_trade_val").alias("full_yr_trade_val"), total("yr_ago_trade_val").alias("yr_ago_trade_val"))
+    change = F.when(F.col("yr_ago_nsv") > 0, 100 * (F.col("full_yr_nsv") - F.col("yr_ago_nsv")) / F.col("yr_ago_nsv"))
+    return sums.join(store_accounts(customers, rules)[1], "plan_to_nbr", "left").select(
+        "plan_to_nbr", "plan_to_nm", "comrcl_catg_cd", "val_curr_cd", "closed_nsv", "to_go_nsv", "full_yr_nsv", "yr_ago_nsv", change.alias("nsv_chg_pct"),
+        "full_yr_gross_prft_val", "yr_ago_gross_prft_val", "full_yr_trade_val", "yr_ago_trade_val")

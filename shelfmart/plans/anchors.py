@@ -56,6 +56,12 @@ def finance_maxima(tracker: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         F.count_if(reported & ~readable).alias("invalid_values"))
 
 
+def require_numbers(invalid_values: int) -> None:
+    """Fail a run whose tracker has rows with unreadable values (``finance_maxima`` counts them)."""
+    if invalid_values:
+        raise ValueError(f"sales_tracker: {invalid_values} rows hold values that are not numbers")
+
+
 def compute_run_date(pos: DataFrame, rules: Rules = DEFAULT_RULES) -> datetime.date | None:
     """The reporting date as a Python value (one scalar reaches the driver)."""
     return common_data_date(pos, rules).first()["run_date"]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from shelfmart.functions import HASH_PARTS, null_safe_row_hash, row_hash
 from shelfmart.operators import require_key
 from shelfmart.operators.projections import fill_defaults, project_output, stamp_audit
-from shelfmart.plans.anchors import RunAnchors, compute_anchors
+from shelfmart.plans.anchors import RunAnchors, compute_anchors, require_numbers
 from shelfmart.plans.finance import finance_base, finance_timeframes, sales_performance
 from shelfmart.plans.pos import pos_enriched, pos_year_over_year, sales_value
 from shelfmart.rules import DEFAULT_RULES, Rules
@@ -62,8 +62,7 @@ def weekly_summary(inputs: Inputs, rules: Rules = DEFAULT_RULES, at: datetime.da
     that the mart leaves out; ``invalid_finance_values`` lists such rows.
     """
     anchors = anchors or compute_anchors(inputs, rules)
-    if anchors.invalid_values:
-        raise ValueError(f"sales_tracker: {anchors.invalid_values} rows hold values that are not numbers")
+    require_numbers(anchors.invalid_values)
     stacked = stack_sections(finance_section(inputs, anchors, rules), pos_section(inputs, anchors, rules))
     return publish_rows(stacked, rules, at)
 

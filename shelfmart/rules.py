@@ -83,6 +83,7 @@ class Rules:
     inactive_marker: str = "INACTIVE"
     kg_to_lb: float = 2.20462
     closed_period_flag: str = "YTD"
+    forecast_period_flag: str = "YTG"
     keep_account_level_retailers: bool = False
     match_gtin_type: bool = False
     null_safe_hash: bool = False

@@ -39,6 +39,9 @@ POS_SALES = T.StructType([
 # The POS feed as it lands, with its load time; streaming jobs read this.
 POS_SALES_FEED = T.StructType(POS_SALES.fields + [T.StructField("upld_ts", T.TimestampType())])
 
+# The finance fact with its load time, to build from rows as they stood earlier.
+SALES_TRACKER_FEED = T.StructType(SALES_TRACKER.fields + [T.StructField("upld_ts", T.TimestampType())])
+
 CUSTOMERS = T.StructType([
     T.StructField("sold_to_nbr", T.StringType()),
     T.StructField("sold_to_nm", T.StringType()),

@@ -12,6 +12,7 @@ from shelfmart.sources.tables import (
     scan_pos_sales,
     scan_products,
     scan_sales_tracker,
+    scan_sales_tracker_feed,
     scan_table,
     table_path,
 )
@@ -19,5 +20,5 @@ from shelfmart.sources.tables import (
 __all__ = [
     "Inputs", "SchemaMismatch", "check_schema", "default_table_root", "full_refresh",
     "read_inputs", "scan_customers", "scan_fiscal_calendar", "scan_pos_feed", "scan_pos_sales",
-    "scan_products", "scan_sales_tracker", "scan_table", "table_path",
+    "scan_products", "scan_sales_tracker", "scan_sales_tracker_feed", "scan_table", "table_path",
 ]

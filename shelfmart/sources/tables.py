@@ -122,6 +122,11 @@ def scan_pos_feed(spark: SparkSession, src: str) -> DataFrame:
     return scan_table(spark, src, schemas.POS_SALES_FEED, "pos_sales")
 
 
+def scan_sales_tracker_feed(spark: SparkSession, src: str) -> DataFrame:
+    """The finance fact with each row's load time ``upld_ts``."""
+    return scan_table(spark, src, schemas.SALES_TRACKER_FEED, "sales_tracker")
+
+
 def scan_customers(spark: SparkSession, src: str) -> DataFrame:
     """Store master with the account each store rolls up to."""
     return scan_table(spark, src, schemas.CUSTOMERS, "customers")

@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfmart.schemas import POS_SALES_FEED
 
+#: Batches after which partial results are merged, so readers need only the latest merge and what follows it.
+MERGE_EVERY = 20
+Merge = Callable[[DataFrame], DataFrame]
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
@@ -22,6 +29,57 @@ def job_run_folder(spark: SparkSession, job: str, source: str, run: str = "curre
     return f"{checkpoint_root(spark)}/shelfmart/{job}/{hashlib.sha256(source.encode()).hexdigest()[:16]}/{run}"
 
 
+def table_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of a table with their change times and lengths; no content is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listing.select("path", "modificationTime", "length")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(hadoop_path)
+
+
+def resumable_run(spark: SparkSession, job: str, source: str, run: str = "current") -> str:
+    """The folder in which a job's run over the table ``source`` goes on.
+
+    A stream reads each file once, so a run can only go on while the files it has read are as they
+    were. If one has changed or gone, the table was replaced, and a new run starts beside the old one.
+    """
+    files, number = table_files(spark, source), 0
+    folder = lambda: f"{job_run_folder(spark, job, source, run)}/{number}"
+    while _exists(spark, f"{folder()}/files") and spark.read.schema(files.schema).parquet(f"{folder()}/files").join(files, files.columns, "left_anti").take(1):
+        number += 1
+    files.write.mode("append").parquet(f"{folder()}/files")
+    return folder()
+
+
+def tag_batch(rows: DataFrame, batch_id: int, merged: bool = False) -> DataFrame:
+    """Partial rows marked with their batch, or with the last one of those they merge."""
+    return rows.withColumns({"batch_id": F.lit(batch_id).cast("long"), "merged": F.lit(merged)})
+
+
+def append_batch(rows: DataFrame, batch_id: int, output: str, keys: Sequence[str], merge: Merge, merge_every: int = MERGE_EVERY) -> None:
+    """Append one micro-batch's partial rows to ``output``, and from time to time all batches so far as one."""
+    rows = tag_batch(rows, batch_id)
+    rows.write.mode("append").parquet(output)
+    if (batch_id + 1) % merge_every == 0:
+        tag_batch(merge(batch_rows(rows.sparkSession, output, rows.schema, keys)), batch_id, merged=True).write.mode("append").parquet(output)
+
+
+def batch_rows(spark: SparkSession, output: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """The partial rows that make up the current state: the latest merged batch and those after it.
+
+    A batch replayed after a failure is there twice, with the same rows, of which one copy counts.
+    """
+    rows = spark.read.schema(schema).parquet(output)
+    latest = rows.where("merged").agg(F.max("batch_id")).first()[0]
+    if latest is not None:
+        rows = rows.where(F.when(F.col("merged"), F.col("batch_id") == latest).otherwise(F.col("batch_id") > latest) & (F.col("batch_id") >= latest))
+    # Partitioning on the keys once serves both this and a later aggregation.
+    return rows.repartition(*keys).dropDuplicates().drop("batch_id", "merged")
+
+
 def read_pos_table(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of one POS table as a stream: a single file, a folder of part files or a partitioned folder."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)

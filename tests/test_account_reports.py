@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
+
 from shelfmart.plans import account_reports as reports
-from tests.builders import golden_inputs, make_inputs, pos_row
+from tests.builders import golden_inputs, make_inputs, pos_row, tracker_row
 
 RUN_DATE = datetime.date(2024, 5, 18)
 
@@ -64,3 +66,49 @@ def test_without_a_run_date_there_is_nothing_to_report(spark):
     assert reports.yoy_sales_change(inputs.pos_sales, inputs.customers, inputs.products, inputs.fiscal_calendar, None).count() == 0
     assert reports.price_volume_change(inputs.pos_sales, inputs.customers, inputs.products, inputs.fiscal_calendar, None).count() == 0
     assert reports.distribution_change(inputs.pos_sales, inputs.customers, inputs.fiscal_calendar, None).count() == 0
+
+
+def test_sales_rollup_has_every_level(spark):
+    inputs = golden_inputs(spark)
+    found = {tuple(r)[:4]: (float(r.sale_val), r.sale_qty, r.stores, r.products) for r in reports.sales_rollup(
+        inputs.pos_sales, inputs.customers, inputs.products, inputs.fiscal_calendar).collect()}
+    # S1 sells G1 in six weeks and G2 in one; S5 is an account-level retailer's store. The other stores have no account.
+    assert found[None, None, None, None] == (3057.0, 37, 2, 2)
+    assert found["ACME", None, None, None] == (2058.0, 28, 1, 2) and found["DOLLAR GENERAL", None, None, None] == (999.0, 9, 1, 1)
+    assert found["ACME", "NA", "NA", 2024005] == (6.0, 3, 1, 1) and found[None, "CEREAL", "K1", None][2:] == (2, 1)
+    for level in range(16):
+        same = [values for key, values in found.items() if all((key[k] is None) != bool(level >> k & 1) for k in range(4))]
+        assert sum(value for value, *_ in same) == 3057.0
+
+
+def test_account_scorecard(spark):
+    inputs = golden_inputs(spark)
+    found = {(r.plan_to_nm, r.comrcl_catg_cd): r for r in reports.account_scorecard(
+        inputs.sales_tracker, inputs.pos_sales, inputs.customers, inputs.products, inputs.fiscal_calendar).collect()}
+    # Account 200 has two raw names, which count its rows once; 400 is in a channel that isn't reported.
+    assert set(found) == {("ACME", "CEREAL"), ("ACME", "NA"), ("C&S", "NA"), ("DOLLAR GENERAL", "COOKIES & OTHER"), ("DOLLAR GENERAL", "CEREAL")}
+    cereal = found["ACME", "CEREAL"]
+    assert (cereal.actl_nsv, cereal.yr_ago_actl_nsv, float(cereal.sale_val), float(cereal.yr_ago_sale_val)) == (150.0, 130.0, 1034.0, 15.0)
+    # 22 pounds sold of 10 kilos shipped.
+    assert cereal.trade_pct is None and cereal.sell_thru_pct == pytest.approx(100 * 22 / 22.0462)
+    assert (found["C&S", "NA"].actl_trade_val, found["C&S", "NA"].sale_val) == (7.0, 0)
+
+
+def test_full_year_outlook(spark):
+    rows = golden_inputs(spark)
+    more = make_inputs(spark, tracker=[tracker_row("100", 2024, 3, 7, "CEREAL", "K1", "USD", "YTG", "NET SALES", 51, 200), tracker_row(None, 2024, 3, 7, "CEREAL", "K1", None, "YTG", "TRADE", 5, 6),
+                                       tracker_row("100", 2024, 3, 7, "CEREAL", "K1", "USD", "ytg", "NET SALES", 1, 1)]).sales_tracker
+    found = {tuple(r)[:4]: tuple(r)[4:] for r in reports.full_year_outlook(rows.sales_tracker.union(more), rows.customers).collect()}
+    # Closed 100 and 999 + 51 to go, against 90 + 999 + 200.
+    assert found["0000000100", "ACME", "CEREAL", "USD"] == (100.0, 1050.0, 1150.0, 1289.0, 100 * (1150.0 - 1289.0) / 1289.0, 0.0, 0.0, 0.0, 0.0)
+    assert found[None, None, "CEREAL", None] == (0.0, 0.0, 0.0, 0.0, None, 0.0, 0.0, 5.0, 6.0)
+    assert found["0000000100", "ACME", "CEREAL", "CAD"][:3] == (50.0, 0.0, 50.0) and found["0000000400", None, "CEREAL", "USD"][2] == 999.0
+
+
+def test_finance_reports_fail_on_values_that_are_no_numbers(spark):
+    inputs = golden_inputs(spark)
+    bad = inputs.sales_tracker.union(make_inputs(spark, tracker=[tracker_row("100", 2021, 1, 1, "CEREAL", "K1", "USD", "YTD", "TRADE", "n/a", 1)]).sales_tracker)
+    for report in (lambda: reports.full_year_outlook(bad, inputs.customers),
+                   lambda: reports.account_scorecard(bad, inputs.pos_sales, inputs.customers, inputs.products, inputs.fiscal_calendar)):
+        with pytest.raises(ValueError, match="1 rows hold values that are not numbers"):
+            report()
