@@ -1,8 +1,8 @@
 """Rule-based quality filter whose thresholds follow each language and source.
 
 Fixed base rules reject texts that are too short or repeat themselves. All further limits come from
-the corpus: mergeable quantile sketches of each measure per language and source, merged up to the
-language for sources with few documents.
+the corpus: mergeable quantile sketches of each measure per language and source, blended with those
+of the whole language, which count more the fewer documents a source has.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from shelfmart.llm.storage import saved
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
-#: Documents that a language and source needs for limits of its own.
+#: Documents of a language and source at which its own limits and its language's count the same.
 GROUP_ROWS = 200
 #: A limit lies so many times the middle half's spread beyond it. The least spread keeps
 #: groups in which nearly all values are equal from rejecting small deviations.
@@ -95,7 +95,7 @@ def learn_limits(rows: DataFrame) -> DataFrame:
     own, shared = _limits(sketches, ["lang", "source"], "own_"), _limits(sketches, ["lang"], "lang_")
     return own.alias("o").join(shared.alias("s"), F.col("o.lang").eqNullSafe(F.col("s.lang"))).select(
         F.col("o.lang").alias("of_lang"), F.col("o.source").alias("of_source"),
-        *(F.when(F.col("own_n") >= GROUP_ROWS, F.col(f"own_{m}")).otherwise(F.col(f"lang_{m}")).alias(f"most_{m}") for m in MEASURES))
+        *(((F.col("own_n") * F.col(f"own_{m}") + GROUP_ROWS * F.col(f"lang_{m}")) / (F.col("own_n") + GROUP_ROWS)).alias(f"most_{m}") for m in MEASURES))
 
 
 def with_verdict(rows: DataFrame, limits: DataFrame) -> DataFrame:
@@ -121,10 +121,7 @@ def apply_rules(docs: DataFrame) -> DataFrame:
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns.
 
-    The limits take one pass over the texts and the filter another, which moves no text between
-    machines.
+    Rows are stored with their measures, so every text is measured once.
     """
-    rows = measured(docs.select("text", "lang", "source"))
-    limits = saved(learn_limits(rows), "limits")
-    whole = docs.select("text", "lang", "source", F.struct("*").alias("document"))
-    return with_verdict(measured(whole), limits).where("kept").select("document.*")
+    rows = saved(measured(docs.select("text", "lang", "source", F.struct("*").alias("document"))).drop("text"), "measures")
+    return with_verdict(rows, learn_limits(rows)).where("kept").select("document.*")

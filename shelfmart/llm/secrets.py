@@ -11,8 +11,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -65,10 +67,13 @@ def randomness_p(string: str) -> float:
 
 def random_spans(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Spans of random-looking strings that don't overlap those ``taken``."""
+    taken = sorted(taken)
+    starts, reach = [a for a, _ in taken], [0, *accumulate((b for _, b in taken), max)]
     tested = []
     for match in CANDIDATE.finditer(text):
         a, b = match.span()
-        if not any(x < b and a < y for x, y in taken):
+        # Of the spans that start before this one ends, none may reach into it.
+        if reach[bisect_left(starts, b)] <= a:
             tested.append((randomness_p(match[0]), a, b))
     mean = sum(b - a for _, a, b in tested) / max(len(tested), 1)
     ranked = sorted((p * mean / (b - a), a, b) for p, a, b in tested)
