@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfmart import jobs, schemas
 from shelfmart.streaming import (
+    catch_up_pos_weekly_totals,
     current_run_date,
     pos_weekly_totals,
+    read_pos_feed,
     run_pos_weekly_totals,
     run_run_date,
 )
@@ -105,3 +107,54 @@ def test_jobs_read_any_layout_and_go_on(spark, scratch):
     rows.limit(2).write.mode("append").parquet(f"{scratch}/parts/pos_sales.parquet")
     again = jobs.pos_weekly_totals_stream(spark, f"{scratch}/parts")
     assert again.groupBy().sum("row_count").first()[0] == rows.count() + 2
+
+
+def _table(spark, folder, rows, name="pos_sales.parquet"):
+    _feed(spark, rows, T0).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}")
+
+
+def test_a_replaced_table_starts_a_new_run(spark, scratch):
+    rows = [r for b in BATCHES for r in b]
+    _table(spark, f"{scratch}/folder", rows)
+    assert jobs.pos_weekly_totals_stream(spark, f"{scratch}/folder").groupBy().sum("row_count").first()[0] == 6
+    _table(spark, f"{scratch}/folder", rows[:2])
+    assert _sorted(jobs.pos_weekly_totals_stream(spark, f"{scratch}/folder").collect()) == _batch_totals(_feed(spark, rows[:2], T0))
+    # A single file that is replaced under its name.
+    os.mkdir(f"{scratch}/file")
+    for k, some in enumerate((rows, rows[:3])):
+        _table(spark, scratch, some, f"new{k}")
+        part = next(f for f in os.listdir(f"{scratch}/new{k}") if f.endswith(".parquet"))
+        os.replace(f"{scratch}/new{k}/{part}", f"{scratch}/file/pos_sales.parquet")
+        for _ in range(2):
+            found = jobs.pos_weekly_totals_stream(spark, f"{scratch}/file")
+            assert _sorted(found.collect()) == _batch_totals(_feed(spark, some, T0))
+            assert dict(found.dtypes)["sale_val"] == dict(found.dtypes)["sale_vol_lb_val"] == "decimal(28,2)"
+
+
+def test_old_batches_are_merged(spark, scratch):
+    for i in range(5):
+        _land(spark, f"{scratch}/feed", f"pos_sales_{i}", BATCHES[i % 3], T0 + datetime.timedelta(hours=i))
+    feed = read_pos_feed(spark, f"{scratch}/feed", "*.parquet", files_per_batch=1, recursive=True)
+    found = catch_up_pos_weekly_totals(feed, f"{scratch}/totals", f"{scratch}/ckpt", merge_every=2)
+    assert _sorted(found.collect()) == _batch_totals(_feed(spark, [r for i in range(5) for r in BATCHES[i % 3]], T0))
+    merged = spark.read.parquet(f"{scratch}/totals").where("merged")
+    assert {r.batch_id for r in merged.select("batch_id").distinct().collect()} == {1, 3}
+
+
+# Made-up sale dates, in the order in which they arrive: a late one joins two periods, and one comes before them.
+ARRIVALS = [[("a", "S1", 1), ("A", "S1", 10), ("a", "S2", 1), ("a", None, 60)], [("a", "S1", 40), ("b", "S1", 40), ("a", "S2", 46)], [("a", "S1", 26), ("a", "S1", 26), ("a", "S2", -30), ("a", "S2", 16)]]
+
+
+def test_store_activity_equals_one_batch(spark, scratch):
+    start = datetime.date(2024, 3, 1)
+    day = lambda n: start + datetime.timedelta(days=n)
+    for i, rows in enumerate(ARRIVALS):
+        _land(spark, f"{scratch}/pos_sales.parquet", f"load_date={i}", [pos_row(src, day(n), "2024010", "R", store, "G1", "UPC", 1, 1, 1) for src, store, n in rows], T0 + datetime.timedelta(hours=i))
+    expected = {("a", "S1", day(1), day(10), 2, False), ("a", "S1", day(26), day(40), 3, False), ("a", "S2", day(-30), day(-30), 1, False),
+                ("a", "S2", day(1), day(1), 1, False), ("a", "S2", day(16), day(16), 1, False), ("a", "S2", day(46), day(46), 1, True), ("b", "S1", day(40), day(40), 1, True)}
+    for run, files in (("one", None), ("three", 1)):
+        assert {tuple(r) for r in jobs.store_activity_stream(spark, scratch, files_per_batch=files, run=run).collect()} == expected
+    # After a stop, only what is new is read: it joins two periods of the same store.
+    _land(spark, f"{scratch}/pos_sales.parquet", "load_date=3", [pos_row("a", day(15), "2024010", "R", "S1", "G1", "UPC", 1, 1, 1)], T0 + datetime.timedelta(hours=9))
+    found = {tuple(r) for r in jobs.store_activity_stream(spark, scratch, run="three").collect()}
+    assert found == {row for row in expected if row[:2] != ("a", "S1")} | {("a", "S1", day(1), day(40), 6, False)}
