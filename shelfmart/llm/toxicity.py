@@ -2,7 +2,7 @@
 
 The lexicon is learned: word beginnings that toxic texts have and others don't, so inflected and
 compound forms count too. The other features are how near lexicon words are to second-person words,
-and the rates of capitals, exclamations and obfuscated words.
+and the rates of capitals, punctuation, exclamations and obfuscated words.
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmart.llm.samples import labelled_texts
 from shelfmart.llm.storage import saved
-from shelfmart.llm.words import BYTE_HASH, LOWER, prefix_hash, slices, span_hash, word_hashes, word_spans
+from shelfmart.llm.words import BYTE_HASH, LOWER, mix, prefix_hash, slices, span_hash, word_hashes, word_spans
 
-#: Labelled texts of each class that the lexicon is learned from, chosen by a hash of doc_id.
-LEXICON_TEXTS = 2500
+#: Labelled texts of each class that the lexicon is learned from, chosen by a hash of doc_id, and their bytes together.
+LEXICON_TEXTS, LEXICON_BYTES = 2500, 8_000_000
 #: Lengths in bytes of the word beginnings, texts that must share one, and how rare it must be
 #: among other texts (in their share, against its share of toxic ones).
 STEMS = (4, 5, 6, 7, 8)
@@ -31,7 +32,8 @@ MOST_OTHERS = 0.05
 #: Second-person words of English, German, French and Spanish.
 SECOND_PERSON = "you your yours du dich dir dein deine tu te toi ton ta vous votre tú ti usted ustedes vosotros"
 NEAR_WORDS = 5
-FEATURES = ["hits", "hit_rate", "near_rate", "capital_rate", "exclaim_rate", "obfuscated_rate"]
+FEATURES = ["hits", "hit_rate", "near_rate", "capital_rate", "mark_rate", "exclaim_rate", "obfuscated_rate"]
+PUNCTUATION = np.isin(np.arange(256), list(b"!?.,;:'\"()-"))
 
 _KIND = np.zeros(256, np.int8)
 _KIND[65:91], _KIND[97:123], _KIND[48:58] = 1, 2, 3
@@ -61,13 +63,18 @@ def learn_lexicon(texts: list[str], toxic: np.ndarray) -> np.ndarray:
             least[some] = np.minimum.reduceat(word_hashes(part.data, starts, ends), begins[:-1][some])
         groups.append(least)
         for words, hashes in _stems(part.data, starts, ends):
-            stems.append(hashes)
-            owners.append(text[words] + first)
+            # A text counts once for each of its stems.
+            once = np.unique(hashes + mix(text[words].astype(np.uint64)), return_index=True)[1]
+            stems.append(hashes[once])
+            owners.append((text[words[once]] + first).astype(np.int32))
         first += len(begins) - 1
     if not stems or len(set(toxic.tolist())) < 2:
         return np.empty(0, np.uint64)
     _, group = np.unique(np.concatenate(groups), return_inverse=True)
     stem, owner = np.concatenate(stems), np.concatenate(owners)
+    candidates = np.unique(stem[toxic[owner] == 1])
+    known = np.isin(stem, candidates)
+    stem, owner = stem[known], owner[known]
     names, number = np.unique(stem, return_inverse=True)
 
     def support(mask: np.ndarray) -> np.ndarray:
@@ -106,6 +113,7 @@ def text_features(lexicon: np.ndarray, data: np.ndarray, offsets: np.ndarray) ->
         "hits": hits.astype(float), "hit_rate": hits / np.maximum(words, 1),
         "near_rate": np.bincount(text[near], minlength=len(words)) / np.maximum(words, 1),
         "capital_rate": per(capitals, offsets, np.diff(letters[offsets])), "exclaim_rate": per(exclaims, offsets, size),
+        "mark_rate": per(count(PUNCTUATION[data]), offsets, size),
         "obfuscated_rate": per(odd, begins, words),
     }
 
@@ -114,15 +122,16 @@ def classify_toxicity(docs: DataFrame, labels: DataFrame, training: Column, thre
     """Score every text of ``docs`` (doc_id, text) for toxicity, as ``labels`` (doc_id, toxic) marks it.
 
     Learns from labelled rows for which ``training`` (over doc_id) holds: the lexicon from at most
-    ``LEXICON_TEXTS`` of each class, the trees from four fifths of all rows, and the calibration
-    from the rest. Returns doc_id, held_out, score and predicted (1 from ``threshold`` on). A null
-    text counts as empty. Without labelled rows of both classes, every score is 0.
+    ``LEXICON_TEXTS`` and ``LEXICON_BYTES`` of each class, the trees from four fifths of all rows, and
+    the calibration from the rest. Where no word beginning marks toxic texts, the other features
+    decide. Returns doc_id, held_out, score and predicted (1 from ``threshold`` on). A null text counts
+    as empty, repeated rows are scored alike, and an empty table gives an empty result. Without
+    labelled texts of both classes, every score is 0.
     """
     known = labels.where("toxic is not null and doc_id is not null").where(training).select("doc_id", "toxic")
-    part = lambda value: known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LEXICON_TEXTS)
     rows = docs.select("doc_id", "text")
-    learned = rows.join(F.broadcast(part(1).union(part(0))), "doc_id").orderBy("doc_id").toPandas()
-    lexicon = learn_lexicon(learned["text"].fillna("").tolist(), learned["toxic"].to_numpy())
+    learned = labelled_texts(rows, known, "toxic", LEXICON_TEXTS, LEXICON_BYTES)
+    lexicon = learn_lexicon(learned["text"].tolist(), learned["toxic"].to_numpy())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,7 +144,7 @@ def classify_toxicity(docs: DataFrame, labels: DataFrame, training: Column, thre
     kind = dict(rows.dtypes)["doc_id"]
     features = saved(rows.withColumn("held_out", ~F.coalesce(training, F.lit(False))).mapInArrow(
         run, f"doc_id {kind}, held_out boolean, " + ", ".join(f"{name} double" for name in FEATURES)), "toxicity")
-    if not len(lexicon):
+    if learned["toxic"].nunique() < 2:
         return features.select("doc_id", "held_out", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features)
     marked = vectors.join(known, "doc_id").withColumn("label", F.col("toxic").cast("double"))
