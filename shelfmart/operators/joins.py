@@ -126,7 +126,6 @@ def attach_week_end(pos: DataFrame, calendar: DataFrame, label=None,
     """
     label = F.col("fisc_yr_wk") if label is None else label
     weeks = calendar.select(F.col("fisc_yr_wk").alias("_wk_label"), "fisc_wk_end_dt")
-    weeks = weeks
     return pos.join(weeks, label == weeks["_wk_label"], "left").drop("_wk_label")
 
 

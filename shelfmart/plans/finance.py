@@ -3,7 +3,7 @@
 Plan: the tracker scan is narrowed to the reported business units (and, for
 the totals, to closed rows of the latest fiscal year, pushed into the scan);
 long-format measures are summed into wide columns with a map-side combine;
-the small eligible-account dimension is broadcast after a size check; one more
+the small eligible-account dimension is joined (broadcast by Spark); one more
 aggregation produces both the quarter-to-date and the year-to-date totals.
 """
 

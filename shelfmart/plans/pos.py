@@ -4,8 +4,8 @@ Plan: the reporting date is one narrow aggregate brought back as a literal;
 one scan of the union of both windows (date bounds pushed into Parquet) feeds a
 single aggregation that yields current and prior weekly sums together; the
 year-over-year full outer join is a shuffled sort-merge join on the aggregated
-keys; store, account, product and calendar attributes are then attached with
-size-checked broadcast joins that need no further shuffle.
+keys; store, account, product and calendar attributes are then attached from
+small dimensions, which Spark broadcasts while they lie below its threshold.
 """
 
 from __future__ import annotations
