@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared scratch folder (``spark.checkpoint.dir``).
 
-    Only a session without that setting, such as a local test, gets a temporary folder.
+    Only a local session without that setting gets a temporary folder: on a cluster, other machines
+    couldn't read it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; it must name a folder that the whole cluster shares")
         root = tempfile.mkdtemp(prefix="shelfmart-")
         spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
