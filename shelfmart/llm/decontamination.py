@@ -70,10 +70,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         known = saved(_seeds(some, "item_id", "item_place", masks).distinct(), "benchmark-seeds")
         seeds = _seeds(texts, "doc_id", "place", masks)
         found.append(seeds.join(F.broadcast(known) if known.count() <= BROADCAST_SEEDS else known, "seed"))
-    hits = saved(reduce(DataFrame.union, found).select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct(), "hits")
+    hits = reduce(DataFrame.union, found).select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
 
     # Each text is split once. Every hit takes only the words that lie beside its item.
-    by_text = hits.join(items.select("item_id", "item_size"), "item_id").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "item_size", "shift")).alias("hits"))
+    # Stored, they have a known size, so Spark moves them to the texts while they are few.
+    by_text = saved(hits.join(items.select("item_id", "item_size"), "item_id").groupBy("doc_id").agg(
+        F.collect_list(F.struct("item_id", "item_size", "shift")).alias("hits")), "hits")
     # The generator keeps the optimizer from splitting the text again for every hit.
     split = texts.join(by_text, "doc_id").select("doc_id", "hits", F.explode(F.array(_words(F.col("text")))).alias("words"))
     parts = split.select("doc_id", F.explode(F.expr(

@@ -124,4 +124,5 @@ def good_documents(docs: DataFrame) -> DataFrame:
     Rows are stored with their measures, so every text is measured once.
     """
     rows = saved(measured(docs.select("text", "lang", "source", F.struct("*").alias("document"))).drop("text"), "measures")
-    return with_verdict(rows, learn_limits(rows)).where("kept").select("document.*")
+    # Stored, the few limits have a known size, so Spark moves them to the documents.
+    return with_verdict(rows, saved(learn_limits(rows), "limits")).where("kept").select("document.*")
