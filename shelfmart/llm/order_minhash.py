@@ -263,11 +263,15 @@ def class_pairs(members: DataFrame, spread: DataFrame) -> DataFrame:
     """Distinct pairs (a < b) of all members of a part that differ in class and can be similar by size.
 
     ``members`` has doc_id, class_id, size, most (the largest size of a partner) and part. One text
-    of each pair lies outside the largest class, so a large class isn't paired with itself.
+    of each pair lies outside the largest class, so a large class isn't paired with itself. The smaller
+    text of a pair must reach the larger one, so also texts of its own size. Rows that don't are joined
+    with rows that do only: a template's texts mostly share late shingles, which reach smaller texts alone.
     """
-    aside = members.join(spread.select("part", "main"), "part").where("class_id != main").drop("main")
-    others = members.select("part", *(F.col(c).alias(f"other_{c}") for c in ("class_id", "size", "most")), F.col("doc_id").alias("other"))
-    return _ordered(aside.join(others, "part").where("class_id != other_class_id and size <= other_most and other_size <= most"))
+    reaches = F.col("most") >= F.col("size")
+    aside = members.join(spread.select("part", "main"), "part").where("class_id != main").withColumn("any", reaches).drop("main")
+    others = members.select("part", *(F.col(c).alias(f"other_{c}") for c in ("class_id", "size", "most")), F.col("doc_id").alias("other"),
+                            F.explode(F.when(reaches, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))).alias("any"))
+    return _ordered(aside.join(others, ["part", "any"]).where("class_id != other_class_id and size <= other_most and other_size <= most"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
