@@ -19,7 +19,7 @@ from shelfmart.plans import account_reports as reports
 from shelfmart.plans import anchors as anc
 from shelfmart.plans import checks
 from shelfmart.plans import finance as fin
-from shelfmart.plans import load_history, mart
+from shelfmart.plans import forecast, load_history, mart
 from shelfmart.plans import pos as possec
 from shelfmart.plans import store_reports as stores
 from shelfmart.rules import DEFAULT_RULES, Rules
@@ -361,6 +361,13 @@ def full_year_outlook(spark: SparkSession, folder: str, rules: Rules = DEFAULT_R
     return reports.full_year_outlook(_tracker(spark, folder), _customers(spark, folder), rules)
 
 
+def sales_forecast(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Weekly sales forecasts per account and category, and a test of the method on past weeks."""
+    inputs = read_inputs(spark, folder)
+    return forecast.sales_forecast(inputs.pos_sales, inputs.customers, inputs.products, inputs.fiscal_calendar,
+                                   anc.compute_run_date(inputs.pos_sales, rules), rules)
+
+
 # Store reports -------------------------------------------------------------------
 
 def sales_gaps(spark: SparkSession, folder: str) -> DataFrame:
