@@ -19,7 +19,7 @@ from shelfmart.plans import account_reports as reports
 from shelfmart.plans import anchors as anc
 from shelfmart.plans import checks
 from shelfmart.plans import finance as fin
-from shelfmart.plans import forecast, load_history, mart
+from shelfmart.plans import elasticity, forecast, load_history, mart
 from shelfmart.plans import pos as possec
 from shelfmart.plans import store_reports as stores
 from shelfmart.rules import DEFAULT_RULES, Rules
@@ -368,6 +368,11 @@ def sales_forecast(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULE
                                    anc.compute_run_date(inputs.pos_sales, rules), rules)
 
 
+def price_elasticity(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How strongly purchases react to price, per category."""
+    return elasticity.price_elasticity(_pos(spark, folder), _products(spark, folder), _calendar(spark, folder), rules)
+
+
 # Store reports -------------------------------------------------------------------
 
 def sales_gaps(spark: SparkSession, folder: str) -> DataFrame:
