@@ -36,7 +36,7 @@ SMOOTHING = 2.0
 #: White space of these values can't be left in a text once words are cut.
 START, END = 9, 10
 FOLD = np.where(SPACE, 32, LOWER).astype(np.uint8)
-PACK_BYTES, SLICE_BYTES = 16_000_000, 2_000_000
+PACK_BYTES, SLICE_BYTES = 12_000_000, 2_000_000
 #: Counted runs that wait until they are added up.
 WAITING = 4_000_000
 
