@@ -11,7 +11,6 @@ that merging gives.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
