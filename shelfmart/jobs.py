@@ -380,6 +380,11 @@ def sales_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return stores.sales_gaps(_pos(spark, folder), _calendar(spark, folder))
 
 
+def product_reach(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """About how many stores sold each product in the latest 4, 13 and 52 weeks."""
+    return stores.product_reach(stores.weekly_reach(_pos(spark, folder)), _calendar(spark, folder), _run_date(spark, folder, rules))
+
+
 def feed_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Sales that two feeds both report, per retailer."""
     return stores.feed_overlap(_pos(spark, folder))

@@ -1,7 +1,10 @@
-"""Reports on stores: products that stopped selling, sales that two feeds both report, and stores nobody knows."""
+"""Reports on stores: how many a product reaches, where it stopped selling, sales that two feeds both report, and stores nobody knows."""
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from shelfmart.plans.account_reports import store_accounts
 from shelfmart.rules import DEFAULT_RULES, Rules
 
 MONEY = "decimal(28,2)"
+#: Bits that choose a sketch's register: counts are off by 1.6 % on average.
+SKETCH_BITS = 12
 
 
 def _total(column: str) -> Column:
@@ -46,6 +51,27 @@ def sales_gaps(pos: DataFrame, calendar: DataFrame) -> DataFrame:
         (share * F.col("qty")).alias("missed_qty"), (share * F.col("val")).alias("missed_sale_val"))
 
 
+def weekly_reach(pos: DataFrame) -> DataFrame:
+    """A mergeable sketch of the stores that sold each product in each fiscal week: gtin, fisc_yr_wk and ``stores``.
+
+    Stored, these rows answer how many stores a product reached in any weeks, without the sales.
+    """
+    sold = pos.where("sale_qty > 0").dropna(subset=["gtin", "fisc_yr_wk", "sold_to_nbr"])
+    return sold.groupBy("gtin", "fisc_yr_wk").agg(F.hll_sketch_agg("sold_to_nbr", SKETCH_BITS).alias("stores"))
+
+
+def product_reach(weekly: DataFrame, calendar: DataFrame, run_date: datetime.date | None, spans: Sequence[int] = (4, 13, 52)) -> DataFrame:
+    """About how many stores sold each product in the latest closed weeks, for several numbers of weeks.
+
+    Takes rows of ``weekly_reach``. Returns gtin and a column ``stores_<n>_wks`` for each of ``spans``;
+    products without sales in the longest are left out.
+    """
+    closed = calendar.where(F.col("fisc_wk_end_dt") <= F.lit(run_date)).orderBy(F.desc("fisc_wk_end_dt")).limit(max(spans))
+    labels = [week["fisc_yr_wk"] for week in closed.select("fisc_yr_wk").collect()]
+    reach = lambda weeks: F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("fisc_yr_wk").isin(*labels[:weeks]), F.col("stores")))), F.lit(0))
+    return weekly.where(F.col("fisc_yr_wk").isin(*labels)).groupBy("gtin").agg(*[reach(weeks).alias(f"stores_{weeks}_wks") for weeks in spans])
+
+
 def feed_overlap(pos: DataFrame) -> DataFrame:
     """Sales that two feeds both report for a retailer's store, product and week, per pair of feeds.
 

@@ -91,3 +91,18 @@ def test_unknown_store_accounts(spark):
         ("X2", None, None, None, None, None, 3.0),
         ("X3", "NOBODY", 100.0, None, None, None, 3.0),
     ]
+
+
+def test_product_reach_is_near_exact_counts_over_any_weeks(spark, calendar):
+    pick = random.Random(7)
+    rows = [_sale(calendar[week][0], f"S{pick.randrange(900)}", gtin, 1, pick.choice([1, 1, 1, 0])) for gtin in ("G1", "G2") for week in range(30) for _ in range(60 if gtin == "G1" else 2)]
+    rows += [_sale(calendar[2][0], "S1", "OLD", 1, 1), _sale(calendar[29][0], None, "G1", 1, 1)]
+    inputs = make_inputs(spark, pos=rows, calendar=calendar)
+    found = {r.gtin: r for r in stores.product_reach(stores.weekly_reach(inputs.pos_sales), inputs.fiscal_calendar, calendar[27][2], spans=(4, 20)).collect()}
+    assert set(found) == {"G1", "G2"}
+    for gtin, row in found.items():
+        for weeks in (4, 20):
+            labels = {label for label, *_ in calendar[28 - weeks:28]}
+            exact = len({r[4] for r in rows if r[5] == gtin and r[2] in labels and r[8] > 0 and r[4]})
+            assert row[f"stores_{weeks}_wks"] == pytest.approx(exact, rel=0.05)
+    assert stores.product_reach(stores.weekly_reach(inputs.pos_sales), inputs.fiscal_calendar, None).count() == 0
