@@ -390,6 +390,11 @@ def feed_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return stores.feed_overlap(_pos(spark, folder))
 
 
+def retailer_name_matches(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Retailer names close to an account's name but not equal to one."""
+    return stores.retailer_name_matches(_pos(spark, folder), _customers(spark, folder), rules)
+
+
 def unknown_store_accounts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """A likely account for each selling store that the store master lacks."""
     return stores.unknown_store_accounts(_pos(spark, folder), _customers(spark, folder), rules)

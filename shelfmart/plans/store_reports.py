@@ -112,3 +112,26 @@ def unknown_store_accounts(pos: DataFrame, customers: DataFrame, rules: Rules =
     return unknown.join(main, "sold_to_nbr", "left").join(
         chosen.select("retlr_nm", "plan_to_nbr", "plan_to_nm", (100 * F.col("n") / F.col("stores")).alias("account_pct")), "retlr_nm", "left").select(
         "sold_to_nbr", "retlr_nm", (100 * F.col("n") / F.col("rows")).alias("retlr_pct"), "plan_to_nbr", "plan_to_nm", "account_pct", "sale_val")
+
+
+def _trigrams(name: str) -> Column:
+    """A name's distinct groups of three characters, with its ends marked; signs and repeated spaces don't count."""
+    plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.upper(name), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.length(plain) - 2, F.lit(1))), lambda at: F.substring(plain, at, 3)))
+
+
+def retailer_name_matches(pos: DataFrame, customers: DataFrame, rules: Rules = DEFAULT_RULES, least: float = 0.6) -> DataFrame:
+    """Retailer names that resemble an account's name but don't equal it, so that joins by name miss them.
+
+    ``similarity`` is the share of three-character groups that both names have (Dice). Names are matched
+    through these groups, so names without a common one are never compared. Shows the rows and sales at
+    stake; a retailer that equals some account's name is left out.
+    """
+    accounts = store_accounts(customers, rules)[1].where("plan_to_nm is not null").groupBy("plan_to_nm").agg(F.count("*").alias("accounts"))
+    retailers = pos.where("retlr_nm is not null").groupBy("retlr_nm").agg(F.count("*").alias("rows"), _total("sale_val").cast(MONEY).alias("sale_val"))
+    retailers = retailers.join(accounts, F.col("retlr_nm") == F.col("plan_to_nm"), "left_anti")
+    grams = lambda names, name: names.select("*", _trigrams(name).alias("grams")).select("*", F.size("grams").alias(f"{name}_grams"), F.explode("grams").alias("gram")).drop("grams")
+    shared = grams(retailers, "retlr_nm").join(grams(accounts, "plan_to_nm"), "gram").groupBy(
+        "retlr_nm", "plan_to_nm", "accounts", "rows", "sale_val", (F.col("retlr_nm_grams") + F.col("plan_to_nm_grams")).alias("grams")).agg(F.count("*").alias("common"))
+    return shared.withColumn("similarity", 2 * F.col("common") / F.col("grams")).where(F.col("similarity") >= least).select(
+        "retlr_nm", "plan_to_nm", "similarity", "accounts", "rows", "sale_val")

@@ -106,3 +106,24 @@ def test_product_reach_is_near_exact_counts_over_any_weeks(spark, calendar):
             exact = len({r[4] for r in rows if r[5] == gtin and r[2] in labels and r[8] > 0 and r[4]})
             assert row[f"stores_{weeks}_wks"] == pytest.approx(exact, rel=0.05)
     assert stores.product_reach(stores.weekly_reach(inputs.pos_sales), inputs.fiscal_calendar, None).count() == 0
+
+
+def test_retailer_names_equal_a_comparison_of_all_pairs(spark):
+    accounts = ["Harvest Lane Foods", "Harvest Line", "Blue-Bird Market", "Acme", "É", "Crescent Valley"]
+    retailers = ["HARVEST LANE", "BLUEBIRD MARKET", "ACME", "ACME CO.", "CRESCENT  VALLEY!", "OTHER", "É.", "", None]
+    customers = make_inputs(spark, customers=[(f"S{k}", "Store", f"{k:010d}", name, "T", "Grocery") for k, name in enumerate([*accounts, accounts[0]])]).customers
+    pos = make_inputs(spark, pos=[_sale("2024001", "S1", "G1", 2, 1, retailer=name) for name in retailers for _ in range(3)]).pos_sales
+
+    def grams(name):
+        plain = "".join(c if c.isalnum() else " " for c in name.upper())
+        plain = f" {' '.join(plain.split())} "
+        return {plain[k:k + 3] for k in range(max(len(plain) - 2, 1))}
+
+    expected = set()
+    for retailer in filter(None, retailers):
+        for account in map(str.upper, accounts):
+            a, b = grams(retailer), grams(account)
+            if retailer not in map(str.upper, accounts) and 2 * len(a & b) >= 0.6 * (len(a) + len(b)):
+                expected.add((retailer, account, round(2 * len(a & b) / (len(a) + len(b)), 9), 2 if account == "HARVEST LANE FOODS" else 1, 3, 6.0))
+    found = {(r.retlr_nm, r.plan_to_nm, round(r.similarity, 9), r.accounts, r.rows, float(r.sale_val)) for r in stores.retailer_name_matches(pos, customers).collect()}
+    assert found == expected and {pair[:2] for pair in found} >= {("HARVEST LANE", "HARVEST LANE FOODS"), ("CRESCENT  VALLEY!", "CRESCENT VALLEY")}
