@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +75,24 @@ def test_widespread_hashes_and_small_packs(monkeypatch):
     assert sorted(((r["doc_id"], r["text"], r["n_bytes"], [(s["start"], s["end"]) for s in r["removed"]]) for r in cut.to_pylist()), key=str) == plain(rows)
 
 
+def test_a_hash_with_very_many_pieces_in_few_packs_is_widespread(monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "WIDESPREAD", 20)
+    lists = pa.table({"pack": [1, 2], "bucket": [0, 0], "hashes": [np.array(h, np.uint32).tobytes() for h in ([5, 7, 8], [5, 9])], "counts": [np.array(n, np.uint16).tobytes() for n in ([15, 3, 40], [6, 1])]})
+    found = suffix_dedup._shared_hashes(lists).to_pylist()
+    assert [[np.frombuffer(row[c], np.uint32).tolist() for c in ("shared", "widespread")] for row in found] == [[[5], [5, 8]], [[5], [5]]]
+
+
+def test_many_buckets_cost_a_pack_little():
+    text = "made up " * 2_000
+    packs = pa.Table.from_batches(pack([pa.record_batch({"doc_id": pa.array([1], pa.int64()), "text": [text]})], 20_000))
+    verdict = lambda place: {"places": np.uint32(place).tobytes(), "verdicts": np.uint64(1).tobytes()}
+    packs = packs.append_column("verdicts", pa.array([[verdict(place) for place in range(10_000)]]))
+    start = time.process_time()
+    row, = pa.Table.from_batches(suffix_dedup._cut(packs.to_batches())).to_pylist()
+    assert time.process_time() - start < 1
+    assert row["removed"] == [{"start": 0, "end": 9_999 + LENGTH}]
+
+
 def test_suffixes_with_long_ties_are_sorted():
     pick = np.random.default_rng(1)
     text = np.concatenate([pick.integers(97, 99, 3_000), np.full(2_000, 97), np.tile(pick.integers(97, 123, 75), 30)]).astype(np.uint8)
