@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from shelfmart.rules import DEFAULT_RULES, Rules
 
 MONEY = "decimal(28,2)"
 NO_CATEGORY = "NA"
+#: Fiscal periods that share one number, one bit each.
+PERIOD_BITS = 63
 
 
 def reported_weeks(calendar: DataFrame, run_date: datetime.date | None, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -150,15 +153,35 @@ def sales_rollup(pos: DataFrame, customers: DataFrame, products: DataFrame, cale
     """Sales by account, category, business unit and fiscal period, with the subtotals of every combination of these.
 
     A null in one of the four columns means all of its values together. Store and product counts are
-    exact at every level. Sales are summed per store and product before they are counted at 16 levels.
+    exact at every level.
+
+    Rows are reduced to sums per period, and to the periods of each store and of each product, one bit per
+    period. Only these few rows are then combined at several levels, so the levels don't multiply the sales.
     """
-    periods = calendar.select("fisc_yr_wk", "fisc_yr_pd")
-    rows = attach_category(attach_account_name(pos.join(periods, "fisc_yr_wk"), customers, rules), products, rules, ("catg_nm", "dp_bu_cd"))
-    levels = ("plan_to_nm", "catg_nm", "dp_bu_cd", "fisc_yr_pd")
-    each = rows.groupBy(*levels, "sold_to_nbr", "gtin").agg(F.sum("sale_val").alias("val"), F.sum("sale_qty").alias("qty"))
-    return each.cube(*levels).agg(
-        F.coalesce(F.sum("val"), F.lit(0)).cast(MONEY).alias("sale_val"), F.coalesce(F.sum("qty"), F.lit(0)).alias("sale_qty"),
-        F.count_distinct("sold_to_nbr").alias("stores"), F.count_distinct("gtin").alias("products"))
+    # The fiscal periods of the calendar, few enough for a literal. Missing ones come first.
+    periods = [None, *sorted(row[0] for row in calendar.where("fisc_yr_pd is not null").select("fisc_yr_pd").distinct().collect())]
+    words = [f"_periods_{i}" for i in range(-(-len(periods) // PERIOD_BITS))]
+    listed = F.array(*[F.lit(period).cast("int") for period in periods])
+    numbered = calendar.select("fisc_yr_wk", F.coalesce(F.array_position(listed, F.col("fisc_yr_pd")) - 1, F.lit(0)).alias("_period"))
+    bits = {word: F.when(F.floor(F.col("_period") / PERIOD_BITS) == i, F.expr(f"shiftleft(1L, int(_period % {PERIOD_BITS}))")).otherwise(F.lit(0)) for i, word in enumerate(words)}
+    rows = attach_category(attach_account_name(pos.join(numbered, "fisc_yr_wk"), customers, rules), products, rules, ("catg_nm", "dp_bu_cd")).withColumns(bits)
+
+    levels, parts = ["plan_to_nm", "catg_nm", "dp_bu_cd"], ["_period", "sold_to_nbr", "gtin"]
+    part = F.when(F.grouping("_period") == 0, "sales").when(F.grouping("sold_to_nbr") == 0, "stores").otherwise("products")
+    merged = [F.bit_or(word).alias(word) for word in words]
+    each = rows.groupingSets([[*levels, column] for column in parts], *levels, *parts).agg(
+        part.alias("part"), F.sum("sale_val").cast(MONEY).alias("val"), F.sum("sale_qty").alias("qty"), *merged)
+    keys = [*levels, "part", *parts]
+    combined = each.groupingSets([[*chosen, "part", *parts] for n in range(4) for chosen in combinations(levels, n)], *keys).agg(
+        F.grouping_id(*keys).alias("level"), F.sum("val").cast(MONEY).alias("val"), F.sum("qty").alias("qty"), *merged)
+    has = lambda at: F.getbit(F.get(F.array(*words), F.floor(at / PERIOD_BITS).cast("int")), at % PERIOD_BITS) == 1
+    own = F.transform(F.filter(F.transform(listed, lambda period, at: F.struct(period.alias("fisc_yr_pd"), at.alias("at"))), lambda p: has(p["at"])),
+                      lambda p: F.struct(p["fisc_yr_pd"].alias("fisc_yr_pd"), F.lit(False).alias("all_periods")))
+    everything = F.array(F.struct(F.lit(None).cast("int").alias("fisc_yr_pd"), F.lit(True).alias("all_periods")))
+    sales = F.col("part") == "sales"
+    return combined.select("*", F.inline(F.concat(own, everything))).groupBy(*levels, "fisc_yr_pd", "level", "all_periods").agg(
+        _sum_where(sales, "val").cast(MONEY).alias("sale_val"), _sum_where(sales, "qty").alias("sale_qty"),
+        F.count_if(F.col("part") == "stores").alias("stores"), F.count_if((F.col("part") == "products") & F.col("gtin").isNotNull()).alias("products")).drop("level", "all_periods")
 
 
 def _ratio_pct(part: str, whole: str) -> Column:

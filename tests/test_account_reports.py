@@ -7,7 +7,7 @@ import datetime
 import pytest
 
 from shelfmart.plans import account_reports as reports
-from tests.builders import golden_inputs, make_inputs, pos_row, tracker_row
+from tests.builders import calendar_rows, golden_inputs, make_inputs, pos_row, tracker_row
 
 RUN_DATE = datetime.date(2024, 5, 18)
 
@@ -81,6 +81,17 @@ def test_sales_rollup_has_every_level(spark):
         assert sum(value for value, *_ in same) == 3057.0
 
 
+def test_sales_rollup_over_many_periods(spark):
+    customers = [(f"S{i}", f"Acme {i}", "0000000100", "Acme", f"T{i}", "Grocery") for i in (1, 2)]
+    # Seven years have 84 periods.
+    calendar = calendar_rows(2018, [52] * 7, datetime.date(2018, 1, 6))
+    pos = [pos_row("nielsen", "2024-01-06", week, "ACME", store, gtin, "UPC", 1, 1, 1)
+           for week, store, gtin in (("2018001", "S1", "G1"), ("2024052", "S1", "G1"), ("2024052", "S2", "G2"), ("2024052", "S2", None), ("2023027", "S2", None))]
+    inputs = make_inputs(spark, pos=pos, customers=customers, calendar=calendar)
+    rows = reports.sales_rollup(inputs.pos_sales, inputs.customers, inputs.products, inputs.fiscal_calendar).where("plan_to_nm is null and catg_nm is null and dp_bu_cd is null")
+    assert {r.fisc_yr_pd: (r.sale_qty, r.stores, r.products) for r in rows.collect()} == {None: (5, 2, 2), 2018001: (1, 1, 1), 2023007: (1, 1, 0), 2024012: (3, 2, 2)}
+
+
 def test_account_scorecard(spark):
     inputs = golden_inputs(spark)
     found = {(r.plan_to_nm, r.comrcl_catg_cd): r for r in reports.account_scorecard(

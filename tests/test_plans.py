@@ -131,3 +131,8 @@ def test_a_file_without_load_times_fails_the_feed_scan(spark, scratch):
     good.drop("upld_ts").coalesce(1).write.mode("append").parquet(f"{scratch}/pos.parquet")
     with pytest.raises(SchemaMismatch, match="missing column upld_ts"):
         scan_pos_feed(spark, f"{scratch}/pos.parquet")
+
+
+def test_sales_rollup_counts_without_a_copy_of_each_sale_per_level(spark):
+    # Spark marks copies made for distinct counts with a column named gid.
+    assert not re.search(r"\bgid#", plan_text(jobs.sales_rollup(spark, f"{data_root()}/sf0.001")))
