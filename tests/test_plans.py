@@ -133,6 +133,12 @@ def test_a_file_without_load_times_fails_the_feed_scan(spark, scratch):
         scan_pos_feed(spark, f"{scratch}/pos.parquet")
 
 
+@pytest.mark.parametrize("job", [jobs.weekly_sales])
+def test_rows_with_mostly_unique_keys_are_shuffled_before_they_are_summed(spark, job):
+    tree = plan_text(job(spark, f"{data_root()}/sf0.001")).split("\n\n")[0]
+    assert "Aggregate" in tree and "Aggregate" not in tree.rsplit("Exchange", 1)[1]
+
+
 def test_sales_rollup_counts_without_a_copy_of_each_sale_per_level(spark):
     # Spark marks copies made for distinct counts with a column named gid.
     assert not re.search(r"\bgid#", plan_text(jobs.sales_rollup(spark, f"{data_root()}/sf0.001")))
