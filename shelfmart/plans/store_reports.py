@@ -27,20 +27,20 @@ def sales_gaps(pos: DataFrame, calendar: DataFrame) -> DataFrame:
     carried from the first week it sold. ``chance`` is that of so long a run if its weeks without sales
     fell at random.
 
-    Rows are summed per week first. Each week that sold then looks at the next one that did, so no
-    store's or product's history is ever held in one place.
+    Rows are shuffled once, by store, and summed per week. Each week that sold then looks at the next one
+    that did; of a store's history, only the list of its weeks is ever held in one place.
     """
-    sums = pos.where("sold_to_nbr is not null").join(calendar.select("fisc_yr_wk"), "fisc_yr_wk").groupBy("sold_to_nbr", "gtin", "fisc_yr_wk").agg(
-        _total("sale_qty").alias("qty"), _total("sale_val").alias("val"))
-    store = Window.partitionBy("sold_to_nbr")
-    in_order = store.orderBy("fisc_yr_wk")
-    weeks = sums.select("sold_to_nbr", "fisc_yr_wk").distinct().select(
-        "*", F.row_number().over(in_order).alias("place"), F.lag("fisc_yr_wk").over(in_order).alias("wk_before"), F.lead("fisc_yr_wk").over(in_order).alias("wk_after"),
-        F.count("*").over(store).alias("last_place"), F.max("fisc_yr_wk").over(store).alias("store_last_wk"))
+    known = pos.where("sold_to_nbr is not null").join(calendar.select("fisc_yr_wk"), "fisc_yr_wk")
+    stores = known.select("sold_to_nbr", "fisc_yr_wk").distinct().groupBy("sold_to_nbr").agg(F.sort_array(F.collect_list("fisc_yr_wk")).alias("wks"))
+    sums = known.repartition("sold_to_nbr").groupBy("sold_to_nbr", "gtin", "fisc_yr_wk").agg(_total("sale_qty").alias("qty"), _total("sale_val").alias("val"))
 
     product = Window.partitionBy("sold_to_nbr", "gtin")
     following = lambda column: F.lead(column).over(product.orderBy("place"))
-    sold = sums.where("gtin is not null and qty > 0").join(weeks, ["sold_to_nbr", "fisc_yr_wk"]).select(
+    week = lambda place: F.get("wks", place - 1)
+    sold = sums.where("gtin is not null and qty > 0").join(stores, "sold_to_nbr").withColumn("place", F.array_position("wks", F.col("fisc_yr_wk"))).select(
+        "sold_to_nbr", "gtin", "qty", "val", "place", week(F.col("place") - 1).alias("wk_before"), week(F.col("place") + 1).alias("wk_after"),
+        F.size("wks").alias("last_place"), F.element_at("wks", -1).alias("store_last_wk"))
+    sold = sold.select(
         "sold_to_nbr", "gtin", F.col("wk_after").alias("first_wk"), F.coalesce(following("wk_before"), "store_last_wk").alias("last_wk"),
         (F.coalesce(following("place"), F.col("last_place") + 1) - F.col("place") - 1).cast("long").alias("gap_wks"), following("place").isNull().alias("still_open"),
         (F.col("last_place") - F.min("place").over(product) + 1).alias("weeks"), F.count("*").over(product).alias("sold_weeks"),

@@ -139,6 +139,11 @@ def test_rows_with_mostly_unique_keys_are_shuffled_before_they_are_summed(spark,
     assert "Aggregate" in tree and "Aggregate" not in tree.rsplit("Exchange", 1)[1]
 
 
+def test_sales_gaps_shuffle_sales_by_store_alone(spark):
+    text = plan_text(jobs.sales_gaps(spark, f"{data_root()}/sf0.001"))
+    assert "hashpartitioning(sold_to_nbr" in text and not re.search(r"hashpartitioning\(sold_to_nbr#\d+, gtin", text)
+
+
 def test_sales_rollup_counts_without_a_copy_of_each_sale_per_level(spark):
     # Spark marks copies made for distinct counts with a column named gid.
     assert not re.search(r"\bgid#", plan_text(jobs.sales_rollup(spark, f"{data_root()}/sf0.001")))
