@@ -217,9 +217,11 @@ def duplicate_pos_rows(feed: DataFrame) -> DataFrame:
     repeated contents, ``extra_copies`` copies beyond the first, and
     ``extra_sale_val`` / ``extra_sale_qty`` the sales those extra copies add to
     any sum. An exact check must compare whole rows, so this is one shuffle of
-    the fact; the second aggregation only sees the repeated contents.
+    the fact; the second aggregation only sees the repeated contents. Most rows
+    have no copy, so they are shuffled before they are counted: a task then holds
+    one partition's rows instead of a whole file split's.
     """
-    copies = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    copies = feed.repartition(*feed.columns).groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
     extra = F.col("_n") - 1
     return copies.groupBy("src_nm", "fisc_yr_wk").agg(
         F.count(F.lit(1)).alias("repeated_rows"),
