@@ -77,9 +77,11 @@ def feed_overlap(pos: DataFrame) -> DataFrame:
 
     ``doubled_val`` is what totals over all feeds count twice: the smaller of both amounts, where that
     is positive. Feeds are compared in lower case; rows without one of the keys are left out.
+
+    Rows are shuffled by cell once, before they are summed, so a task holds one partition's cells.
     """
     cell = ["retlr_nm", "sold_to_nbr", "gtin", "fisc_yr_wk"]
-    amounts = pos.dropna(subset=cell).groupBy(*cell, F.lower("src_nm").alias("src")).agg(_total("sale_val").cast(MONEY).alias("val"))
+    amounts = pos.dropna(subset=cell).repartition(*cell).groupBy(*cell, F.lower("src_nm").alias("src")).agg(_total("sale_val").cast(MONEY).alias("val"))
     # A cell has one entry for each feed.
     shared = amounts.groupBy(*cell).agg(F.sort_array(F.collect_list(F.struct("src", "val"))).alias("feeds")).where(F.size("feeds") > 1)
     firsts = shared.select("retlr_nm", "feeds", F.posexplode("feeds").alias("place", "a"))

@@ -133,7 +133,7 @@ def test_a_file_without_load_times_fails_the_feed_scan(spark, scratch):
         scan_pos_feed(spark, f"{scratch}/pos.parquet")
 
 
-@pytest.mark.parametrize("job", [jobs.weekly_sales, jobs.duplicate_pos_rows])
+@pytest.mark.parametrize("job", [jobs.weekly_sales, jobs.duplicate_pos_rows, jobs.feed_overlap])
 def test_rows_with_mostly_unique_keys_are_shuffled_before_they_are_summed(spark, job):
     tree = plan_text(job(spark, f"{data_root()}/sf0.001")).split("\n\n")[0]
     assert "Aggregate" in tree and "Aggregate" not in tree.rsplit("Exchange", 1)[1]
