@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmart.llm.suffix_tree import DEPTH, LEAST_BITS, SMOOTHING, chances, corpus_scores, grow
+from shelfmart.llm.suffix_tree import DEPTH, LEAST_BITS, SMOOTHING, chances, corpus_scores, grow, numbered
+from shelfmart.llm.words import mix, unmix
 
 
 def key(run: bytes) -> int:
@@ -77,3 +78,19 @@ def test_scores_equal_a_plain_tree(spark):
         # Each byte's logarithm is rounded to a 4096th.
         assert found[i].score == pytest.approx(score, abs=1e-3 + 1.3e-4 * len(texts[i] or "")), texts[i]
         assert found[i].held_out == (i % 7 == 2)
+
+
+def test_texts_are_listed_once(spark):
+    table = spark.createDataFrame([(1, "one text"), (2, "another")], "doc_id int, text string")
+    plan = corpus_scores(table, F.lit(True))._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "data#" in line for line in plan.splitlines()) == 1
+
+
+def test_hashes_are_numbered_in_order():
+    spread = mix(np.arange(5000, dtype=np.uint64) % np.uint64(700))
+    assert (unmix(spread) == np.arange(5000) % 700).all()
+    # Those of the second kind differ only in their last bits, and come in falling order.
+    for hashes in (spread, np.arange(5000, 0, -1).astype(np.uint64) // np.uint64(3), spread[:0]):
+        found, number = numbered(hashes)
+        expected, inverse = np.unique(hashes, return_inverse=True)
+        assert (found == expected).all() and (number == inverse).all()
