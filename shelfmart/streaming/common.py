@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from shelfmart.schemas import POS_SALES_FEED
 #: Batches after which partial results are merged, so readers need only the latest merge and what follows it.
 MERGE_EVERY = 20
 Merge = Callable[[DataFrame], DataFrame]
+#: What marks the partial rows of a batch.
+BATCH_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("merged", T.BooleanType()), T.StructField("attempt", T.StringType())])
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -55,8 +58,8 @@ def resumable_run(spark: SparkSession, job: str, source: str, run: str = "curren
 
 
 def tag_batch(rows: DataFrame, batch_id: int, merged: bool = False) -> DataFrame:
-    """Partial rows marked with their batch, or with the last one of those they merge."""
-    return rows.withColumns({"batch_id": F.lit(batch_id).cast("long"), "merged": F.lit(merged)})
+    """Partial rows marked with their batch, or with the last one of those they merge, and with this attempt to write them."""
+    return rows.withColumns({"batch_id": F.lit(batch_id).cast("long"), "merged": F.lit(merged), "attempt": F.lit(uuid.uuid4().hex)})
 
 
 def append_batch(rows: DataFrame, batch_id: int, output: str, keys: Sequence[str], merge: Merge, merge_every: int = MERGE_EVERY) -> None:
@@ -64,20 +67,25 @@ def append_batch(rows: DataFrame, batch_id: int, output: str, keys: Sequence[str
     rows = tag_batch(rows, batch_id)
     rows.write.mode("append").parquet(output)
     if (batch_id + 1) % merge_every == 0:
-        tag_batch(merge(batch_rows(rows.sparkSession, output, rows.schema, keys)), batch_id, merged=True).write.mode("append").parquet(output)
+        tag_batch(merged_rows(rows.sparkSession, output, rows.schema, keys, merge), batch_id, merged=True).write.mode("append").parquet(output)
 
 
-def batch_rows(spark: SparkSession, output: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """The partial rows that make up the current state: the latest merged batch and those after it.
+def merged_rows(spark: SparkSession, output: str, schema: T.StructType, keys: Sequence[str], merge: Merge) -> DataFrame:
+    """The current state: the latest merged batch and those after it, merged.
 
-    A batch replayed after a failure is there twice, with the same rows, of which one copy counts.
+    A batch replayed after a failure is there twice, with the same rows, of which one copy counts. If
+    all rows were written at once, they are the state, and are neither shuffled nor merged again.
     """
     rows = spark.read.schema(schema).parquet(output)
     latest = rows.where("merged").agg(F.max("batch_id")).first()[0]
     if latest is not None:
         rows = rows.where(F.when(F.col("merged"), F.col("batch_id") == latest).otherwise(F.col("batch_id") > latest) & (F.col("batch_id") >= latest))
-    # Partitioning on the keys once serves both this and a later aggregation.
-    return rows.repartition(*keys).dropDuplicates().drop("batch_id", "merged")
+    attempts = rows.select("attempt").distinct().take(2)
+    # Rows without an attempt come from outputs that didn't note it.
+    if len(attempts) == 1 and attempts[0].attempt:
+        return rows.drop(*BATCH_SCHEMA.names)
+    # Partitioning on the keys once serves both this and the merge.
+    return merge(rows.drop("attempt").repartition(*keys).dropDuplicates().drop("batch_id", "merged"))
 
 
 def read_pos_table(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

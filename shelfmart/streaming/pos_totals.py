@@ -8,6 +8,7 @@ batch and add to their week. A batch replayed after a failure may be appended
 twice with identical rows, so readers keep one copy: the result is exactly once,
 and a restart resumes from the last committed batch. From time to time all
 partials so far are merged, so reading doesn't slow down with the number of batches.
+The partials of a single batch or merge are the totals and are read as they are.
 """
 
 from __future__ import annotations
@@ -18,15 +19,15 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmart.schemas import POS_MONEY
-from shelfmart.streaming.common import MERGE_EVERY, append_batch, batch_rows, create_output, read_pos_feed, tag_batch
+from shelfmart.streaming.common import BATCH_SCHEMA, MERGE_EVERY, append_batch, create_output, merged_rows, read_pos_feed, tag_batch
 
 TOTAL_KEYS = ("src_nm", "retlr_nm", "fisc_yr_wk", "sold_to_nbr", "gtin", "gtin_type_cd")
 
 PARTIALS_SCHEMA = T.StructType(
     [T.StructField(k, T.StringType()) for k in TOTAL_KEYS]
     + [T.StructField("sale_val", POS_MONEY), T.StructField("sale_qty", T.LongType()),
-       T.StructField("sale_vol_lb_val", POS_MONEY), T.StructField("row_count", T.LongType()),
-       T.StructField("batch_id", T.LongType()), T.StructField("merged", T.BooleanType())])
+       T.StructField("sale_vol_lb_val", POS_MONEY), T.StructField("row_count", T.LongType())]
+    + BATCH_SCHEMA.fields)
 
 
 def _totals(rows: DataFrame, row_count: Column) -> DataFrame:
@@ -39,8 +40,11 @@ def _totals(rows: DataFrame, row_count: Column) -> DataFrame:
 
 
 def batch_partials(batch: DataFrame, batch_id: int) -> DataFrame:
-    """Partial weekly sums of one micro-batch, tagged with its id."""
-    return tag_batch(_totals(batch, F.count(F.lit(1))), batch_id)
+    """Partial weekly sums of one micro-batch, tagged with its id.
+
+    Few rows share all keys, so they are shuffled before they are summed.
+    """
+    return tag_batch(_totals(batch.repartition(*TOTAL_KEYS), F.count(F.lit(1))), batch_id)
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:
@@ -63,7 +67,7 @@ def start_pos_weekly_totals(feed: DataFrame, output: str, checkpoint: str,
 
 def pos_weekly_totals(spark: SparkSession, output: str) -> DataFrame:
     """Current totals from the partials in ``output``."""
-    return merge_partials(batch_rows(spark, output, PARTIALS_SCHEMA, TOTAL_KEYS))
+    return merged_rows(spark, output, PARTIALS_SCHEMA, TOTAL_KEYS, merge_partials)
 
 
 def run_pos_weekly_totals(spark: SparkSession, folder: str, pattern: str, output: str, checkpoint: str,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmart.streaming.common import MERGE_EVERY, append_batch, batch_rows, create_output
+from shelfmart.streaming.common import BATCH_SCHEMA, MERGE_EVERY, append_batch, create_output, merged_rows
 
 STORE_KEYS = ("src_nm", "sold_to_nbr")
 #: Days between two sale dates of one period at most; a store silent for longer isn't active.
@@ -20,8 +20,8 @@ LONGEST_BREAK = 14
 
 PERIODS_SCHEMA = T.StructType(
     [T.StructField(k, T.StringType()) for k in STORE_KEYS]
-    + [T.StructField("first_dt", T.DateType()), T.StructField("last_dt", T.DateType()), T.StructField("row_count", T.LongType()),
-       T.StructField("batch_id", T.LongType()), T.StructField("merged", T.BooleanType())])
+    + [T.StructField("first_dt", T.DateType()), T.StructField("last_dt", T.DateType()), T.StructField("row_count", T.LongType())]
+    + BATCH_SCHEMA.fields)
 
 
 def join_periods(periods: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def start_store_activity(feed: DataFrame, output: str, checkpoint: str, availabl
 
 def store_activity(spark: SparkSession, output: str) -> DataFrame:
     """Every store's periods so far, and whether the last one reaches its feed's latest dates."""
-    periods = join_periods(batch_rows(spark, output, PERIODS_SCHEMA, STORE_KEYS))
+    periods = merged_rows(spark, output, PERIODS_SCHEMA, STORE_KEYS, join_periods)
     latest = periods.groupBy("src_nm").agg(F.max("last_dt").alias("latest"))
     return periods.where("sold_to_nbr is not null").join(latest, "src_nm").select(
         *STORE_KEYS, "first_dt", "last_dt", "row_count", (F.date_diff("latest", "last_dt") <= LONGEST_BREAK).alias("active"))

@@ -78,6 +78,18 @@ def test_replayed_batch_is_counted_once(spark, scratch):
     assert _sorted(pos_weekly_totals(spark, out).collect()) == _batch_totals(rows)
 
 
+def test_totals_written_at_once_are_not_shuffled_again(spark, scratch):
+    out, rows = f"{scratch}/totals", _feed(spark, BATCHES[0], T0)
+    shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+    batch_partials(rows, 0).write.mode("append").parquet(out)
+    assert shuffles(pos_weekly_totals(spark, out)) == 0
+    assert _sorted(pos_weekly_totals(spark, out).collect()) == _batch_totals(rows)
+    # A second batch with the same keys has to be added.
+    batch_partials(rows, 1).write.mode("append").parquet(out)
+    assert shuffles(pos_weekly_totals(spark, out)) == 1
+    assert _sorted(pos_weekly_totals(spark, out).collect()) == _batch_totals(rows.union(rows))
+
+
 def test_run_date_stream(spark, scratch):
     feed, out, ckpt = f"{scratch}/feed", f"{scratch}/snaps", f"{scratch}/ckpt"
     for i, rows in enumerate(BATCHES):
