@@ -11,6 +11,7 @@ from shelfmart.operators.aggregates import (
     split_weekly_sales,
     to_date_totals,
     weekly_sales,
+    shared_weekly_sums,
     weekly_sales_both,
     weekly_sales_prior,
     weekly_sums,
@@ -47,6 +48,6 @@ __all__ = [
     "distinct_accounts", "eligible_customers", "exclude_inactive", "feed_latest_dates",
     "feed_maxima", "filter_business_units", "in_window", "latest_period",
     "live_products", "measure_columns", "override_account", "period_end_date", "pivot_measures",
-    "require_key", "split_weekly_sales", "to_date_totals", "trailing_window",
+    "require_key", "shared_weekly_sums", "split_weekly_sales", "to_date_totals", "trailing_window",
     "weekly_sales", "weekly_sales_both", "weekly_sales_prior", "weekly_sums",
 ]

@@ -11,7 +11,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmart.plans.anchors import compute_anchors
 from shelfmart.plans.mart import weekly_summary
+from shelfmart.plans.pos import pos_year_over_year_by_build
 from shelfmart.rules import DEFAULT_RULES, Rules
 from shelfmart.sources import Inputs
 
@@ -32,13 +34,17 @@ def refresh_changes(inputs: Inputs, age: datetime.timedelta = datetime.timedelta
     ``inputs`` hold both facts with their load times. The mart is built from all rows, and again from
     those loaded by then, each with its own reporting dates. Groups with the same rounded sums are left
     out. Amounts are added as decimals, so the order of rows can't make a group look changed.
+    Both builds share one shuffle of each window's POS rows.
     """
     latest = latest_load(inputs.pos_sales)
     loaded = F.lit(False) if latest is None else F.col("upld_ts") <= F.timestamp_micros(F.lit(latest - age // datetime.timedelta(microseconds=1)))
     before = replace(inputs, pos_sales=inputs.pos_sales.where(loaded), sales_tracker=inputs.sales_tracker.where(loaded))
     amounts = [F.col("actl_nsv").try_cast("decimal(30,6)").alias("nsv"), F.col("sale_val").alias("val")]
-    rows = weekly_summary(inputs, rules).select(*PUBLISHED_KEYS, *amounts, F.lit(True).alias("now")).union(
-        weekly_summary(before, rules).select(*PUBLISHED_KEYS, *amounts, F.lit(False)))
+    builds = [(build, compute_anchors(build, rules)) for build in (before, inputs)]
+    feed = inputs.pos_sales.withColumn("first_build", F.when(loaded, 0).otherwise(1))
+    yoy = pos_year_over_year_by_build(feed, [anchors.run_date for _, anchors in builds], rules)
+    old, new = (weekly_summary(build, rules, anchors=anchors, yoy=sales) for (build, anchors), sales in zip(builds, yoy))
+    rows = new.select(*PUBLISHED_KEYS, *amounts, F.lit(True).alias("now")).union(old.select(*PUBLISHED_KEYS, *amounts, F.lit(False)))
     total = lambda amount, build: F.coalesce(F.round(F.sum(F.when(build, F.col(amount))), 2), F.lit(0)).cast(MONEY)
     now, then = F.col("now"), ~F.col("now")
     sums = rows.groupBy(*PUBLISHED_KEYS).agg(

@@ -25,8 +25,9 @@ def finance_section(inputs: Inputs, anchors: RunAnchors, rules: Rules = DEFAULT_
     return sales_performance(finance_timeframes(base, anchors, rules), anchors.period_end, rules)
 
 
-def pos_section(inputs: Inputs, anchors: RunAnchors, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    yoy = pos_year_over_year(inputs.pos_sales, anchors.run_date, rules)
+def pos_section(inputs: Inputs, anchors: RunAnchors, rules: Rules = DEFAULT_RULES, yoy: DataFrame | None = None) -> DataFrame:
+    if yoy is None:
+        yoy = pos_year_over_year(inputs.pos_sales, anchors.run_date, rules)
     enriched = pos_enriched(yoy, inputs.customers, inputs.products, inputs.fiscal_calendar, rules)
     return sales_value(enriched, anchors.run_date, rules)
 
@@ -55,15 +56,17 @@ def publish_rows(stacked: DataFrame, rules: Rules = DEFAULT_RULES,
 
 
 def weekly_summary(inputs: Inputs, rules: Rules = DEFAULT_RULES, at: datetime.datetime | None = None,
-                   anchors: RunAnchors | None = None) -> DataFrame:
+                   anchors: RunAnchors | None = None, yoy: DataFrame | None = None) -> DataFrame:
     """All rows of the weekly summary mart, ready to publish.
 
+    ``yoy`` may give the year-over-year POS rows, where several builds share the work on them.
+
     Raises ValueError if any finance value of a reported unit and measure is no number, also in years
     that the mart leaves out; ``invalid_finance_values`` lists such rows.
     """
     anchors = anchors or compute_anchors(inputs, rules)
     require_numbers(anchors.invalid_values)
-    stacked = stack_sections(finance_section(inputs, anchors, rules), pos_section(inputs, anchors, rules))
+    stacked = stack_sections(finance_section(inputs, anchors, rules), pos_section(inputs, anchors, rules, yoy))
     return publish_rows(stacked, rules, at)
 
 

@@ -11,6 +11,7 @@ small dimensions, which Spark broadcasts while they lie below its threshold.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from shelfmart.operators import (
     attach_store,
     attach_week_end,
     override_account,
+    shared_weekly_sums,
     split_weekly_sales,
     weekly_sales_both,
 )
@@ -49,6 +51,21 @@ def pos_year_over_year(pos: DataFrame, run_date: datetime.date | None, rules: Ru
     return align_year_over_year(current, prior, match_gtin_type=match)
 
 
+def pos_year_over_year_by_build(pos: DataFrame, run_dates: Sequence[datetime.date | None], rules: Rules = DEFAULT_RULES) -> list[DataFrame]:
+    """The rows of :func:`pos_year_over_year` for several builds, each of which has the rows of those before it and more.
+
+    ``pos`` has a column ``first_build``, the place in ``run_dates`` of the first build that has the
+    row. Each window's rows are read and shuffled once for all builds.
+    """
+    keys = year_over_year_keys(rules.match_gtin_type)
+    builds = []
+    for build, run_date in enumerate(run_dates):
+        current, prior = (shared_weekly_sums(pos, run_date, days, run_dates, F.col("first_build") <= build, keys, prefix)
+                          for days, prefix in ((rules.current_window_days, ""), (rules.prior_window_days, "yr_ago_")))
+        builds.append(align_year_over_year(current, prior, match_gtin_type=rules.match_gtin_type))
+    return builds
+
+
 def pos_enriched(yoy: DataFrame, customers: DataFrame, products: DataFrame, calendar: DataFrame,
                  rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Year-over-year rows with store, account, product and week-end attributes.

@@ -48,6 +48,20 @@ def test_weeks_that_leave_the_window_are_removed(spark):
     assert ("2023-05-20", "REMOVED") in changes and ("2024-05-18", "ADDED") not in changes
 
 
+def test_both_builds_share_their_shuffles(spark):
+    inputs = golden_inputs(spark)
+    # Half of the made-up rows came a week later, so the builds have different reporting dates.
+    loaded = F.when(F.col("fisc_dt") < "2024-05-01", F.lit(NOW - datetime.timedelta(days=30))).otherwise(F.lit(NOW))
+    facts = {"pos_sales": inputs.pos_sales.withColumn("upld_ts", loaded), "sales_tracker": _loaded(inputs.sales_tracker, NOW - datetime.timedelta(days=30), schemas.SALES_TRACKER_FEED)}
+    spark.conf.set("spark.sql.adaptive.enabled", False)  # so that the plan shows what is shared
+    try:
+        plan = refresh_changes(replace(inputs, **facts))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", True)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(src_nm" in line and "REPARTITION_BY_COL" in line]
+    assert sum("ReusedExchange" not in line for line in shuffles) == 2, plan
+
+
 def test_late_sales_grow_as_those_of_older_weeks_did(spark):
     end = datetime.date(2024, 1, 6)
     calendar = calendar_rows(2024, [52], end)
